@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,9 @@ from riskloom.operators import champion as champ
 from riskloom.operators import rfm, sampling
 from riskloom.operators import training as tr
 from riskloom.plans.modelling import SEED, build_proxy_target
-from riskloom.session import checkpoint_root, work_dir
+from riskloom import __version__
+from riskloom.plans.transactions import TRANSACTIONS
+from riskloom.session import checkpoint_root, table_path, work_dir
 
 
 @dataclass
@@ -74,12 +77,6 @@ def train_random_forest(spark: SparkSession, table_dir: str) -> DataFrame:
     return _single_fit(spark, table_dir, c)
 
 
-def grid_search_cv(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per candidate of both grids with fold AUC statistics and rank."""
-    data = modelling_data(spark, table_dir)
-    return tr.search_table(spark, tr.grid_search(data.train, 5, parallelism=8, seed=SEED))
-
-
 @dataclass
 class TrainingRun:
     leaderboard: DataFrame
@@ -131,48 +128,85 @@ def run_training(spark: SparkSession, table_dir: str, out_dir: str) -> TrainingR
     )
 
 
+def input_fingerprint(spark: SparkSession, table_dir: str) -> str:
+    """Identity of a training input: the feed's files (path, size, modification time)
+    and the library version, so a changed feed or library never reuses old output."""
+    files = (
+        spark.read.parquet(table_path(table_dir, TRANSACTIONS))
+        .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        .distinct()
+        .collect()
+    )
+    text = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)) + f"|{__version__}"
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
 def model_registry(spark: SparkSession, table_dir: str) -> str:
-    """Folder holding the training output for a given input folder."""
-    tag = hashlib.sha1(table_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/riskloom-models/{tag}"
+    """Folder holding the training output for a given input."""
+    return f"{checkpoint_root(spark)}/riskloom-models/{input_fingerprint(spark, table_dir)}"
 
 
-def ensure_champion(spark: SparkSession, table_dir: str) -> str:
-    """Path of the saved champion for this input, training it when none is saved."""
-    root = model_registry(spark, table_dir)
+def _completed(spark: SparkSession, root: str) -> bool:
     try:
         champ.load_champion(spark, f"{root}/champion")
-    except champ.ModelNotFoundError:
+        spark.read.parquet(f"{root}/comparison").take(1)
+        return True
+    except (champ.ModelNotFoundError, AnalysisException):
+        return False
+
+
+def ensure_training(spark: SparkSession, table_dir: str, force: bool = False) -> str:
+    """Registry folder of a completed training run for this input, training when none
+    exists (training is deterministic given the input, so a finished run is reused)."""
+    root = model_registry(spark, table_dir)
+    if force or not _completed(spark, root):
         run_training(spark, table_dir, root)
-    return f"{root}/champion"
+    return root
+
+
+def ensure_champion(spark: SparkSession, table_dir: str) -> str:
+    """Path of the saved champion for this input."""
+    return f"{ensure_training(spark, table_dir)}/champion"
+
+
+def risk_model_training(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whole training job (skipped when a finished run for this input exists);
+    returns the model comparison."""
+    root = ensure_training(spark, table_dir)
+    return spark.read.parquet(f"{root}/comparison")
 
 
-def risk_model_training(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole training job; returns the model comparison (leaderboard)."""
-    out_dir = out_dir or model_registry(spark, table_dir)
-    return run_training(spark, table_dir, out_dir).leaderboard
+def grid_search_cv(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per candidate of both grids with fold AUC statistics and rank."""
+    root = ensure_training(spark, table_dir)
+    return spark.read.parquet(f"{root}/search_scores")
 
 
 def model_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tuned families compared on held-out customers; rank 1 is the champion."""
-    return run_training(spark, table_dir, work_dir(spark, "model_leaderboard")).leaderboard
+    root = ensure_training(spark, table_dir)
+    return spark.read.parquet(f"{root}/comparison")
 
 
 def training_run_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The run record appended by the training job, one row per family."""
-    return run_training(spark, table_dir, work_dir(spark, "training_run_summary")).summary
+    """The run record appended by the training job, one row per family (latest run)."""
+    root = ensure_training(spark, table_dir)
+    board = spark.read.parquet(f"{root}/comparison").select("run_id")
+    return spark.read.parquet(f"{root}/runs").join(board, "run_id", "left_semi")
 
 
 def champion_model_io(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Save the champion, reload it in a fresh session and score the test customers
-    with both; the two probabilities must agree row for row."""
-    run = run_training(spark, table_dir, work_dir(spark, "champion_model_io"))
-    winner = run.leaderboard.where("rank = 1").first().model_name
-    before = tr.score(run.models[winner], run.data.test, "probability_before")
+    """Save the champion with its metadata to a new folder, reload it in a fresh
+    session and score the test customers with both; the probabilities must agree."""
+    root = ensure_training(spark, table_dir)
+    model, meta = champ.load_champion(spark, f"{root}/champion")
+    test = spark.read.parquet(f"{root}/split").where(F.col("split") == "test").drop("split")
+    before = tr.score(model, test, "probability_before").select(rfm.KEY, "probability_before")
+    target = f"{work_dir(spark, 'champion_model_io')}/champion"
+    champ.save_champion(spark, model, target, meta)
     fresh = spark.newSession()
-    model, meta = champ.load_champion(fresh, run.champion_path)
-    expected = {"target": rfm.LABEL, "threshold": tr.THRESHOLD, "model_name": winner}
-    if any(meta.get(k) != v for k, v in expected.items()):
-        raise AssertionError(f"reloaded metadata differs: {meta}")
-    after = tr.score(model, run.data.test, "probability_after").select(rfm.KEY, "probability_after")
-    return before.select(rfm.KEY, "probability_before").join(after, rfm.KEY)
+    reloaded, meta_after = champ.load_champion(fresh, target)
+    if meta_after != meta:
+        raise AssertionError(f"reloaded metadata differs: {meta_after} != {meta}")
+    after = tr.score(reloaded, test, "probability_after").select(rfm.KEY, "probability_after")
+    return before.join(after, rfm.KEY)
