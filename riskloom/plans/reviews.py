@@ -373,3 +373,52 @@ NEGATIVE_REVIEW_KEYWORDS_SQL = (
     + ", corpus AS (SELECT review_id, bank_id, review_text FROM base WHERE sentiment_label = 'negative')"
     + _TFIDF_TAIL
 )
+
+
+def sentiment_score(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Text classifier trained on the external labels of 80% of labelled reviews,
+    scoring every cleaned review; in_holdout marks the 20% kept out of training."""
+    from riskloom.operators import sentiment_model as sm
+
+    reviews = cleaned(spark, table_dir).select("review_id", "review_text")
+    labels = sentiment(spark, table_dir).select("review_id", "model_label")
+    data = reviews.join(labels, "review_id", "left").withColumn(
+        "in_holdout", F.col("model_label").isNotNull() & sm.holdout_flag("review_id")
+    )
+    model = sm.train_sentiment(data.where(F.col("model_label").isNotNull() & ~F.col("in_holdout")))
+    scored = sm.score_sentiment(model, data)
+    return scored.select("review_id", "predicted_label", "confidence", "in_holdout")
+
+
+def review_insight_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report set (comparison, drivers, pain points, keywords, chart tables)
+    to one folder per report; returns the index: report name, rows and location."""
+    out = (out_dir or work_dir(spark, "review_insight_report")).rstrip("/")
+    base_path = f"{out}/_base"
+    # The enriched, bank-joined base feeds every report: write it once.
+    base(spark, table_dir).write.mode("overwrite").parquet(base_path)
+    b = spark.read.parquet(base_path)
+    lexicon = _read(spark, table_dir, LEXICON)
+    reports = {
+        "bank_comparison": rv.bank_comparison(b),
+        "sentiment_distribution": rv.sentiment_distribution(b),
+        "sentiment_by_rating": rv.sentiment_by_rating(b),
+        "theme_distribution": rv.theme_distribution(b),
+        "leading_issue": rv.leading_issue(b, _theme_ranks(spark, table_dir)),
+        "satisfaction_drivers": rv.satisfaction_drivers(b, lexicon),
+        "pain_points": rv.pain_points(b, lexicon),
+        "tfidf_keywords": rv.tfidf_top_terms(b.select("review_id", "bank_id", "review_text")),
+        "negative_review_keywords": rv.tfidf_top_terms(
+            b.where(F.col("sentiment_label") == "negative").select("review_id", "bank_id", "review_text")
+        ),
+        "rating_distribution": rv.rating_distribution(b),
+        "monthly_sentiment_trend": rv.monthly_sentiment_trend(b),
+        "theme_sentiment_crosstab": rv.theme_sentiment_crosstab(b),
+        "rating_sentiment_mismatch": rv.rating_sentiment_mismatch(b),
+    }
+    index = []
+    for name, df in reports.items():
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(index, "report string, rows bigint, path string")

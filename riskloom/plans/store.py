@@ -85,3 +85,47 @@ UNION ALL SELECT 'app_id_repeats', count(*) - count(DISTINCT app_id) FROM banks
 UNION ALL SELECT 'unknown_bank', count(*) FROM app_reviews WHERE bank_id NOT IN (SELECT bank_id FROM banks)
 UNION ALL SELECT 'bad_rating', count(*) FROM app_reviews WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5
 """
+REVIEW_INTEGRITY_CHECKS_SQL = (
+    "SELECT check_name, violations, violations > 0 AS failed FROM (" + REVIEW_INTEGRITY_CHECKS_SQL + ")"
+)
+
+REVIEW_UPSERT_SQL = r"""
+WITH norm AS (
+  SELECT review_id, CAST(bank_id AS BIGINT) AS bank_id,
+    trim(regexp_replace(review_text, '\s+', ' ', 'g')) AS review_text,
+    CAST(rating AS INTEGER) AS rating,
+    CASE WHEN regexp_full_match(review_date, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}Z?)?')
+          AND try_strptime(substr(review_date, 1, 10) || ' ' ||
+                CASE WHEN length(review_date) > 10 THEN substr(review_date, 12, 8) ELSE '00:00:00' END,
+                '%Y-%m-%d %H:%M:%S') IS NOT NULL
+         THEN CAST(substr(review_date, 1, 10) AS DATE) END AS review_date,
+    replace(lower(trim(source)), ' ', '_') AS source,
+    scraped_at, thumbs_up
+  FROM app_reviews
+), inc AS (
+  SELECT * FROM norm WHERE review_text IS NOT NULL AND review_text <> '' AND rating BETWEEN 1 AND 5
+    AND review_date IS NOT NULL
+), final AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY scraped_at DESC,
+      thumbs_up DESC, review_text DESC, bank_id DESC, rating DESC, review_date DESC, source DESC) AS rn
+    FROM inc) WHERE rn = 1
+), flagged AS (
+  SELECT i.review_id, i.scraped_at, i.thumbs_up, i.review_text,
+    NOT (i.bank_id IS NOT DISTINCT FROM f.bank_id AND i.review_text IS NOT DISTINCT FROM f.review_text
+         AND i.rating IS NOT DISTINCT FROM f.rating AND i.review_date IS NOT DISTINCT FROM f.review_date
+         AND i.source IS NOT DISTINCT FROM f.source) AS changed
+  FROM inc i JOIN final f USING (review_id)
+), last_change AS (
+  SELECT review_id, max(struct_pack(a := scraped_at, b := thumbs_up, c := review_text))
+         FILTER (WHERE changed) AS lc
+  FROM flagged GROUP BY review_id
+), updated AS (
+  SELECT f.review_id, min(f.scraped_at) AS updated_at
+  FROM flagged f JOIN last_change l USING (review_id)
+  WHERE l.lc IS NULL OR struct_pack(a := f.scraped_at, b := f.thumbs_up, c := f.review_text) > l.lc
+  GROUP BY f.review_id
+)
+SELECT f.review_id, f.bank_id, f.review_text, f.rating, f.review_date, f.source,
+  (SELECT min(scraped_at) FROM inc WHERE inc.review_id = f.review_id) AS created_at, u.updated_at
+FROM final f JOIN updated u USING (review_id)
+"""
