@@ -1,16 +1,17 @@
 """A text sentiment classifier trained on the external model's labels.
 
 Tokens (runs of letters or digits, lower-cased) and adjacent token pairs are hashed
-into sparse term counts, weighted by IDF, and fed to an L2 logistic regression. The
-whole text is used. The pipeline is a plain MLlib pipeline, so training and scoring
-are distributed and the fitted model scores any review table, batch or stream.
+into sparse term counts and fed to a multinomial naive Bayes model. Fitting is a
+single distributed aggregation of per-class term counts, so it scales with the
+corpus; the whole text is used. The fitted pipeline scores any review table, batch
+or stream.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,7 @@ def text_pipeline(text_col: str = "review_text", label_col: str = "_label", num_
         HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features),
         HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=num_features),
         VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
-        IDF(inputCol="_tf", outputCol="_x", minDocFreq=1),
-        LogisticRegression(featuresCol="_x", labelCol=label_col, regParam=1e-3, elasticNetParam=0.0,
-                           maxIter=100, standardization=False),
+        NaiveBayes(featuresCol="_tf", labelCol=label_col, modelType="multinomial", smoothing=1.0),
     ])
 
 
@@ -45,10 +44,13 @@ def train_sentiment(labelled: DataFrame, text_col: str = "review_text") -> Pipel
 
 def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """predicted_label and its probability as confidence (in [0.5, 1])."""
-    scored = model.transform(reviews).withColumn("_p", vector_to_array("probability")[1])
+    text = reviews.columns
+    safe = reviews.withColumn("_text", F.coalesce(F.col("review_text"), F.lit("")))
+    scored = model.transform(safe.drop("review_text").withColumnRenamed("_text", "review_text"))
+    scored = scored.withColumn("_p", vector_to_array("probability")[1])
     positive = F.col("_p") >= 0.5
     return scored.select(
-        *reviews.columns,
+        *text,
         F.when(positive, F.lit("POSITIVE")).otherwise(F.lit("NEGATIVE")).alias("predicted_label"),
         F.greatest(F.col("_p"), 1 - F.col("_p")).alias("confidence"),
     )
