@@ -203,16 +203,19 @@ def customer_features_as_of(accepted: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def approx_distinct_counts(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct counts per customer from HyperLogLog++ sketches (bounded error).
+def approx_distinct_counts(accepted: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Distinct counts per customer from mergeable HLL sketches (bounded error).
 
-    Sketch registers are fixed-size, so memory per customer is constant however many
-    distinct values a customer has; ``rsd`` is the target relative standard deviation.
+    A sketch stays a short exact list of hashed values while a customer has few
+    distinct values and switches to 2^lg_config_k registers beyond that, so small
+    counts are exact and memory per customer is bounded however large the set.
     """
     derived = _with_derived(accepted)
     return derived.groupBy(KEY).agg(
         *[
-            F.approx_count_distinct(src, rsd).cast("bigint").alias(name)
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(F.col(src).cast("string") if src == "transaction_date" else F.col(src), lg_config_k)
+            ).cast("bigint").alias(name)
             for name, src in _DISTINCT_SOURCES.items()
         ]
     )

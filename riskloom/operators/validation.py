@@ -60,10 +60,9 @@ def _flag_conflicts(distinct_rows: DataFrame) -> DataFrame:
     # The conflicting set is tiny next to the feed; adaptive execution turns this
     # into a broadcast join at run time when it is small, and splits skewed ids
     # otherwise. Null ids equal each other, as in the duplicate check.
-    bad = conflicting_ids(distinct_rows).withColumn(_CONFLICT, F.lit(True))
-    return distinct_rows.join(
-        bad, distinct_rows[_ID].eqNullSafe(bad[_ID]), "left"
-    ).drop(bad[_ID]).withColumn(_CONFLICT, F.coalesce(F.col(_CONFLICT), F.lit(False)))
+    bad = conflicting_ids(distinct_rows).select(F.col(_ID).alias("_conflict_id"), F.lit(True).alias(_CONFLICT))
+    joined = distinct_rows.join(bad, distinct_rows[_ID].eqNullSafe(bad["_conflict_id"]), "left")
+    return joined.drop("_conflict_id").withColumn(_CONFLICT, F.coalesce(F.col(_CONFLICT), F.lit(False)))
 
 
 def classify(tx: DataFrame) -> DataFrame:

@@ -79,7 +79,13 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
         raw = spark.read.parquet(path)
     elif fmt == "csv":
         # Every field is read as text and cast by name; empty fields are NULL.
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         raise ValueError(f"unsupported transaction format: {fmt}")
     return conform_transactions(raw)

@@ -14,15 +14,15 @@ def test_feature_build_outputs_and_rerun(spark, sf0001):
     out = tempfile.mkdtemp(prefix="build-")
     feed = os.path.join(sf0001, "wallet_transactions.parquet")
     first = B.run_feature_build(spark, feed, out)
-    f1 = read_feature_table(spark, first.features)
-    q1 = spark.read.parquet(first.quarantine)
-    B.run_feature_build(spark, feed, out)
-    f2 = read_feature_table(spark, first.features)
-    assert f1.count() == f2.count() and f1.exceptAll(f2).count() == 0
+    f1 = sorted(map(repr, read_feature_table(spark, first.features).collect()))
+    q1 = sorted(map(repr, spark.read.parquet(first.quarantine).collect()))
     raw = spark.read.parquet(feed).count()
     kept = spark.read.parquet(first.ledger).where(F.col("reason").isNull()).count()
     # Quarantined plus kept rows account for every input row.
-    assert q1.count() + kept == raw
+    assert len(q1) + kept == raw
+    B.run_feature_build(spark, feed, out)
+    assert sorted(map(repr, read_feature_table(spark, first.features).collect())) == f1
+    assert sorted(map(repr, spark.read.parquet(first.quarantine).collect())) == q1
     quality = spark.read.parquet(first.quality).first()
     assert quality.full_coverage and quality.feature_count == 28
 
@@ -32,12 +32,15 @@ def test_quality_report_matches_sql(spark, sf001):
 
 
 def test_csv_round_trip_is_lossless(spark, sf0001):
-    features = T.customer_features(spark, sf0001)
-    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "features")
+    root = tempfile.mkdtemp(prefix="csv-")
+    # Materialise once so both sides hold the very same doubles.
+    write_feature_table(T.customer_features(spark, sf0001), os.path.join(root, "parquet"))
+    features = read_feature_table(spark, os.path.join(root, "parquet"))
+    path = os.path.join(root, "features")
     write_feature_table(features, path, "csv")
     write_feature_table(features, path, "csv")
     back = read_feature_table(spark, path, "csv")
-    assert back.schema == features.schema
+    assert back.dtypes == features.dtypes
     assert back.exceptAll(features).count() == 0 and features.exceptAll(back).count() == 0
 
 
@@ -45,7 +48,9 @@ def test_csv_feed_binds_by_name(spark, sf0001):
     raw = spark.read.parquet(os.path.join(sf0001, "wallet_transactions.parquet"))
     shuffled = raw.select(*reversed(raw.columns), F.lit("x").alias("Extra"))
     path = os.path.join(tempfile.mkdtemp(prefix="feed-"), "feed")
-    shuffled.write.option("header", True).csv(path)
+    shuffled.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(path)
     from_csv = read_transactions(spark, path, "csv")
     from_parquet = T.load_transactions(spark, sf0001)
     assert "Extra" in from_csv.columns

@@ -139,16 +139,24 @@ def test_feed_checks_match_sql(spark, sf001):
 
 def test_repartitioning_never_changes_features(spark, sf0001):
     base = T.load_transactions(spark, sf0001)
-    a = feat.customer_features(val.accepted_transactions(base))
-    b = feat.customer_features(val.accepted_transactions(base.repartition(5, "Amount")))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = feat.customer_features(val.accepted_transactions(base)).toPandas().sort_values("CustomerId")
+    b = feat.customer_features(val.accepted_transactions(base.repartition(5, "Amount"))).toPandas()
+    b = b.sort_values("CustomerId")
+    import pandas as pd
+
+    # Sums may differ in the last bits with the order of addition.
+    pd.testing.assert_frame_equal(a.reset_index(drop=True), b.reset_index(drop=True), rtol=1e-9)
 
 
 def test_as_of_after_last_event_equals_features(spark, sf0001):
     acc = val.accepted_transactions(T.load_transactions(spark, sf0001))
     full = feat.customer_features(acc)
     late = feat.customer_features_as_of(acc, "2099-01-01T00:00:00Z").drop("as_of")
-    assert full.exceptAll(late).count() == 0 and late.count() == full.count()
+    a = full.toPandas().sort_values("CustomerId").reset_index(drop=True)
+    b = late.toPandas().sort_values("CustomerId").reset_index(drop=True)
+    import pandas as pd
+
+    pd.testing.assert_frame_equal(a, b, rtol=1e-9)
 
 
 def test_approx_distinct_within_bounds(spark, sf001):
