@@ -1,9 +1,9 @@
 """Distributed order statistics: exact medians and exact ranks without one big task.
 
 ``exact_medians``: an approximate quantile sketch brackets the middle ranks, the
-exact count below the bracket is taken in the same pass, and only the values inside
-the narrow bracket (a ~1e-4 share of the column) are gathered and sorted per column.
-If a sketch ever misses the middle ranks, that column falls back to ``median``.
+exact count below the bracket is taken, and only the distinct values inside the
+narrow bracket (a ~1e-4 share of the column), with their counts, are ranked. If a
+sketch ever misses the middle ranks, that column falls back to ``median``.
 
 ``rank_within``: a range-partitioned sort gives each partition a contiguous slice of
 the order; per-partition counts (a table of partitions x groups rows) turn local row
@@ -37,8 +37,11 @@ def exact_medians(df: DataFrame, columns) -> DataFrame:
     """Exact median (mean of the middle two for even counts) and null count per column.
 
     Returns (feature, median, null_count, non_null); median is NULL for a column with no
-    non-null values.
+    non-null values. Values inside the bracket are counted per distinct value, so heavy
+    ties at the median collapse to one row instead of being gathered one by one.
     """
+    from pyspark.sql import Window
+
     long = melt(df, columns)
     eps = 2.0 / _ACCURACY
     sketch = long.groupBy("feature").agg(
@@ -51,36 +54,43 @@ def exact_medians(df: DataFrame, columns) -> DataFrame:
     )
     # One row per column: a proven-small side.
     joined = long.where(F.col("value").isNotNull()).join(F.broadcast(sketch), "feature")
-    bracket = joined.groupBy("feature").agg(
-        F.count_if(F.col("value") < F.col("_lo")).alias("_below"),
-        F.sort_array(
-            F.collect_list(F.when((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")), F.col("value")))
-        ).alias("_vals"),
+    inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
+    below = joined.groupBy("feature").agg(F.count_if(F.col("value") < F.col("_lo")).alias("_below"))
+    counts = joined.where(inside).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    cum = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    res = sketch.join(below, "feature", "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    res = res.withColumn("_k_lo", F.floor((F.col("non_null") - 1) / 2) - F.col("_below")).withColumn(
+        "_k_hi", F.floor(F.col("non_null") / 2) - F.col("_below")
+    )
+    located = cum.join(res.select("feature", "_k_lo", "_k_hi"), "feature")
+    start, stop = F.col("_before"), F.col("_before") + F.col("_n")
+    picks = located.groupBy("feature").agg(
+        F.max(F.when((F.col("_k_lo") >= start) & (F.col("_k_lo") < stop), F.col("value"))).alias("_v_lo"),
+        F.max(F.when((F.col("_k_hi") >= start) & (F.col("_k_hi") < stop), F.col("value"))).alias("_v_hi"),
+    )
+    out = res.join(picks, "feature", "left").select(
+        "feature", "non_null", "null_count", "_v_lo", "_v_hi"
     )
-    res = sketch.join(bracket, "feature", "left")
-    k_lo = F.floor((F.col("non_null") - 1) / 2)
-    k_hi = F.floor(F.col("non_null") / 2)
-    pos_lo = k_lo - F.col("_below")
-    pos_hi = k_hi - F.col("_below")
-    covered = (pos_lo >= 0) & (pos_hi < F.size("_vals"))
-    med = (
-        F.element_at("_vals", (pos_lo + 1).cast("int")) + F.element_at("_vals", (pos_hi + 1).cast("int"))
-    ) / 2.0
-    out = res.select(
-        "feature",
-        F.when(F.col("non_null") > 0, F.when(covered, med)).alias("median"),
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("non_null").cast("bigint").alias("non_null"),
-        covered.alias("_covered"),
+    # One row per column: the fitted values are a small, bounded result.
+    rows = out.collect()
+    missed = [r.feature for r in rows if r.non_null > 0 and (r._v_lo is None or r._v_hi is None)]
+    exact = {}
+    if missed:
+        for r in melt(df, missed).groupBy("feature").agg(F.median("value").alias("m")).collect():
+            exact[r.feature] = r.m
+    result = []
+    for r in rows:
+        if r.non_null == 0:
+            med = None
+        elif r.feature in exact:
+            med = exact[r.feature]
+        else:
+            med = (r._v_lo + r._v_hi) / 2.0
+        result.append((r.feature, med, int(r.null_count), int(r.non_null)))
+    return df.sparkSession.createDataFrame(
+        result, "feature string, median double, null_count bigint, non_null bigint"
     )
-    missed = out.where((F.col("non_null") > 0) & ~F.col("_covered")).select("feature")
-    if missed.take(1):
-        names = [r.feature for r in missed.collect()]
-        fallback = melt(df, names).groupBy("feature").agg(F.median("value").alias("_exact"))
-        out = out.join(fallback, "feature", "left").withColumn(
-            "median", F.coalesce("median", "_exact")
-        ).drop("_exact")
-    return out.drop("_covered")
 
 
 def rank_within(df: DataFrame, group: str, order, partitions: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from riskloom.operators import rfm
 from riskloom.operators import sampling
 from riskloom.operators.stats import melt
 from riskloom.plans.transactions import FEATURE_TABLE_SQL_BODY, load_accepted
-from riskloom.session import checkpoint_root, work_dir
+from riskloom.session import materialize, work_dir
 
 SEED = 42
 
@@ -25,8 +25,7 @@ def load_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """The feature table, materialised once in the checkpoint folder: the modelling
     jobs read it several times (moments, joins, checks) and must not recompute the
     feed de-duplication for each read."""
-    checkpoint_root(spark)
-    return feat.customer_features(load_accepted(spark, table_dir)).checkpoint()
+    return materialize(feat.customer_features(load_accepted(spark, table_dir)), "customer_features")
 
 
 def _rule_dataset(spark, table_dir) -> DataFrame:
@@ -34,7 +33,8 @@ def _rule_dataset(spark, table_dir) -> DataFrame:
     metrics = rfm.rfm_metrics(features)
     scaled = rfm.rfm_scale(metrics)
     label = scaled.select(rfm.KEY, F.col("rule_high_risk").alias(rfm.LABEL))
-    return rfm.attach_target(features, metrics, scaled, label)
+    # Fits read the dataset several times: materialise it once.
+    return materialize(rfm.attach_target(features, metrics, scaled, label), "modelling_dataset")
 
 
 # --- RFM and the proxy target ------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import reviews as rv
-from riskloom.session import table_path, work_dir
+from riskloom.session import materialize, table_path, work_dir
 
 REVIEWS = "app_reviews"
 OUTPUTS = "review_model_outputs"
@@ -35,6 +35,12 @@ def base(spark: SparkSession, table_dir: str) -> DataFrame:
     return rv.known_banks(enriched(spark, table_dir), _read(spark, table_dir, BANKS))
 
 
+def shared_base(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The report base materialised once in the checkpoint folder, for reports that
+    read it several times (per-bank totals, filtered subsets, keyword counts)."""
+    return materialize(base(spark, table_dir), "review_base")
+
+
 def review_cleaning(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current normalised row per review, written to the cleaned review table."""
     out = f"{(out_dir or work_dir(spark, 'review_cleaning')).rstrip('/')}/cleaned_reviews"
@@ -90,7 +96,7 @@ def _theme_ranks(spark, table_dir) -> DataFrame:
 
 def leading_issue(spark: SparkSession, table_dir: str) -> DataFrame:
     """The largest specific theme per bank with its share of all the bank's reviews."""
-    return rv.leading_issue(base(spark, table_dir), _theme_ranks(spark, table_dir))
+    return rv.leading_issue(shared_base(spark, table_dir), _theme_ranks(spark, table_dir))
 
 
 def bank_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -120,22 +126,22 @@ def rating_sentiment_mismatch(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def satisfaction_drivers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Praise categories of positive reviews per bank, ranked, with keywords."""
-    return rv.satisfaction_drivers(base(spark, table_dir), _read(spark, table_dir, LEXICON))
+    return rv.satisfaction_drivers(shared_base(spark, table_dir), _read(spark, table_dir, LEXICON))
 
 
 def pain_points(spark: SparkSession, table_dir: str) -> DataFrame:
     """Specific complaint themes of negative reviews per bank, ranked, with keywords."""
-    return rv.pain_points(base(spark, table_dir), _read(spark, table_dir, LEXICON))
+    return rv.pain_points(shared_base(spark, table_dir), _read(spark, table_dir, LEXICON))
 
 
 def tfidf_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top ten TF-IDF terms per bank over all its reviews."""
-    return rv.tfidf_top_terms(base(spark, table_dir).select("review_id", "bank_id", "review_text"))
+    return rv.tfidf_top_terms(shared_base(spark, table_dir).select("review_id", "bank_id", "review_text"))
 
 
 def negative_review_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top ten TF-IDF terms per bank over its negative reviews (idf on those only)."""
-    neg = base(spark, table_dir).where(F.col("sentiment_label") == "negative")
+    neg = shared_base(spark, table_dir).where(F.col("sentiment_label") == "negative")
     return rv.tfidf_top_terms(neg.select("review_id", "bank_id", "review_text"))
 
 

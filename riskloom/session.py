@@ -44,3 +44,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def table_path(table_dir: str, name: str) -> str:
     """Location of one Parquet table inside a table folder."""
     return f"{table_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet in a fresh folder below the checkpoint root and
+    return the table read back: a lineage cut that computes the input only once."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
