@@ -129,3 +129,20 @@ SELECT f.review_id, f.bank_id, f.review_text, f.rating, f.review_date, f.source,
   (SELECT min(scraped_at) FROM inc WHERE inc.review_id = f.review_id) AS created_at, u.updated_at
 FROM final f JOIN updated u USING (review_id)
 """
+
+
+def review_store_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reviews the store load refuses: store rows whose bank_id is not in the bank
+    table, with the reason, so orphan reviews can be audited and re-sent."""
+    reviews = store.upsert_reviews(store.incoming_rows(_read(spark, table_dir, REVIEWS)))
+    known = _read(spark, table_dir, BANKS).select(F.col("bank_id").cast("bigint").alias("bank_id"))
+    return reviews.join(known, "bank_id", "left_anti").select(
+        *store.STORE_COLUMNS, F.lit("unknown_bank").alias("reason")
+    )
+
+
+REVIEW_STORE_REJECTS_SQL = (
+    "SELECT s.*, 'unknown_bank' AS reason FROM ("
+    + REVIEW_UPSERT_SQL
+    + ") s WHERE s.bank_id NOT IN (SELECT bank_id FROM banks)"
+)

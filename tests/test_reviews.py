@@ -82,6 +82,7 @@ def test_review_jobs_on_odd_rows(spark, odd_dir):
 def test_store_jobs_match_sql(spark, sf001):
     assert_matches(S.review_upsert(spark, sf001), S.REVIEW_UPSERT_SQL, sf001)
     assert_matches(S.review_integrity_checks(spark, sf001), S.REVIEW_INTEGRITY_CHECKS_SQL, sf001)
+    assert_matches(S.review_store_rejects(spark, sf001), S.REVIEW_STORE_REJECTS_SQL, sf001)
 
 
 def test_distribution_laws(spark, sf001):
