@@ -30,7 +30,9 @@ def upsert_reviews(incoming: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("scraped_at"), F.col("thumbs_up"), F.col("review_text"))
     content = F.struct(*[F.col(c) for c in CONTENT])
-    rows = incoming.select("review_id", order.alias("_o"), content.alias("_c"), "scraped_at")
+    # Re-delivered copies collapse map-side first, so a review delivered very many
+    # times never reaches the per-review join as one oversized group.
+    rows = incoming.select("review_id", order.alias("_o"), content.alias("_c"), "scraped_at").distinct()
     final = rows.groupBy("review_id").agg(
         F.max(F.struct(F.col("_o"), F.col("_c"))).alias("_last"),
         F.min("scraped_at").alias("created_at"),

@@ -80,3 +80,16 @@ def test_probability_column_is_class_one(spark):
     out = model.transform(data).select("is_high_risk", vector_to_array("probability")[1].alias("p"))
     means = {r.is_high_risk: r.m for r in out.groupBy("is_high_risk").agg(F.avg("p").alias("m")).collect()}
     assert means[1] > means[0]
+
+
+def test_single_family_fits_clear_the_quality_floor(spark, sf001):
+    from riskloom.operators import metrics
+    from riskloom.plans import training as plans
+
+    for job in (plans.train_logistic_regression, plans.train_random_forest):
+        scored = job(spark, sf001)
+        assert scored.columns == ["CustomerId", "is_high_risk", "probability"]
+        auc = metrics.roc_auc(scored, "is_high_risk", "probability").first().roc_auc
+        assert auc >= 0.65, (job.__name__, auc)
+        bounds = scored.agg(F.min("probability"), F.max("probability")).first()
+        assert 0.0 <= bounds[0] and bounds[1] <= 1.0
