@@ -413,5 +413,7 @@ def tfidf_top_terms(corpus: DataFrame, k: int = 10, by: str = "bank_id") -> Data
     scores = normed.groupBy(by, "term").agg(F.sum("w").alias("_sum")).join(group_size, by).select(
         by, "term", (F.col("_sum") / F.col("_docs")).alias("score")
     )
-    top = top_k(scores, [by], [F.desc("score"), F.asc("term")], k)
+    # Scores that are equal in exact arithmetic can differ in the last bits with the
+    # order of summation; ranking on 12 decimals lets such ties go to the smaller term.
+    top = top_k(scores, [by], [F.desc(F.round("score", 12)), F.asc("term")], k)
     return top.select(by, F.col("_rank").cast("int").alias("rank"), "term", "score")

@@ -370,7 +370,8 @@ _TFIDF_TAIL = r"""
   GROUP BY normed.bank_id, term, docs.n
 )
 SELECT bank_id, CAST(rn AS INTEGER) AS rank, term, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY bank_id ORDER BY score DESC, term) AS rn FROM scores) WHERE rn <= 10
+  SELECT *, row_number() OVER (PARTITION BY bank_id ORDER BY round(score, 12) DESC, term) AS rn FROM scores)
+WHERE rn <= 10
 """
 
 TFIDF_KEYWORDS_SQL = REVIEW_BASE_CTE + ", corpus AS (SELECT review_id, bank_id, review_text FROM base)" + _TFIDF_TAIL
