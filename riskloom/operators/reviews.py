@@ -37,10 +37,15 @@ def normalise_source(source: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(source)), " ", "_")
 
 
+# Review columns the cleaned table carries besides the key and the ordering columns.
+_REVIEW_CONTENT = ("bank_id", "rating", "review_date", "source")
+
+
 def latest_per_review(raw: DataFrame) -> DataFrame:
     """The row of each review_id with the latest scraped_at (ties: more thumbs up,
-    then the larger text by code points)."""
-    rest = [c for c in raw.columns if c not in ("review_id", "scraped_at", "thumbs_up", "review_text")]
+    then the larger text by code points); only the columns the cleaned table keeps
+    are carried, so the scan reads no others."""
+    rest = [c for c in _REVIEW_CONTENT if c in raw.columns]
     order = F.struct(
         F.col("scraped_at").alias("scraped_at"),
         F.col("thumbs_up").alias("thumbs_up"),
