@@ -92,3 +92,23 @@ def test_approx_median_within_one_percent_rank(spark, sf001):
             F.count(F.lit(1)).alias("n"), F.count_if(col < m).alias("lo"), F.count_if(col > m).alias("hi")
         ).first()
         assert stats.lo <= 0.51 * stats.n and stats.hi <= 0.51 * stats.n
+
+
+def test_rfm_cluster_laws(spark, sf001):
+    from riskloom.operators import rfm
+
+    scaled = rfm.rfm_scale(rfm.rfm_metrics(M.load_features(spark, sf001)))
+    clustered = rfm.rfm_cluster(scaled).toPandas()
+    cols = list(rfm.SCALED)
+    centres = clustered.groupby("rfm_cluster")[cols].mean()
+    assert sorted(centres.index) == [0, 1, 2]
+    pts = clustered[cols].to_numpy()
+    c = centres.loc[[0, 1, 2]].to_numpy()
+    d = ((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    own = d[range(len(pts)), clustered["rfm_cluster"].to_numpy()]
+    assert (own <= d.min(axis=1) * (1 + 1e-6) + 1e-12).all()
+    score = (clustered["recency_scaled"] - clustered["frequency_scaled"] - clustered["monetary_scaled"])
+    means = score.groupby(clustered["rfm_cluster"]).mean()
+    assert list(means.sort_values().index) == [0, 1, 2]
+    labelled = rfm.proxy_risk_label(rfm.rfm_cluster(scaled)).toPandas()
+    assert set(labelled.loc[labelled.is_high_risk == 1, "rfm_cluster"]) == {2}
