@@ -89,3 +89,13 @@ def test_rank_within_is_exact(spark):
                                      [(i % 3, (i * 7919) % 1000, f"k{i}") for i in range(999)] if gg == g)]
         assert got == want
         assert [r._rank for r in ranked.where(F.col("g") == g).orderBy("_rank").collect()] == list(range(333))
+
+
+def test_grouped_auc_equals_separate_auc(spark):
+    random.seed(11)
+    rows = [(g, int(random.random() < 0.4), round(random.random(), 1)) for g in ("a", "b") for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    grouped = {r.g: r.roc_auc for r in metrics.roc_auc(df, "label", "score", by=["g"]).collect()}
+    for g in ("a", "b"):
+        want = _brute_auc([(y, s) for gg, y, s in rows if gg == g])
+        assert math.isclose(grouped[g], want, rel_tol=1e-12)
