@@ -72,3 +72,12 @@ def test_review_streams_equal_batch(spark, sf001, tmp_path):
     want = R.monthly_sentiment_trend(spark, sf001)
     rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
     assert same_rows(trend.select(rounded), want.select(rounded))
+
+
+def test_feature_stream_on_odd_rows_equals_batch(spark, odd_dir, tmp_path):
+    feed = os.path.join(odd_dir, "wallet_transactions.parquet")
+    src = split_into_files(spark, feed, str(tmp_path / "feed"), 5, seed=3)
+    got = stx.customer_features_stream(spark, src, str(tmp_path / "state"), max_files_per_trigger=2, buckets=4)
+    want = T.customer_features(spark, odd_dir)
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+    assert same_rows(got.select(want.columns).select(rounded), want.select(rounded))
