@@ -173,7 +173,7 @@ def balanced_class_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     return sampling.balanced_class_weights(train, rfm.LABEL)
 
 
-# --- reference SQL ---------------------------------------------------------------------
+# --- results stated in SQL (DuckDB dialect) ---------------------------------------
 
 _RFM_CTE = r"""
 , rfm AS (

@@ -145,7 +145,7 @@ def negative_review_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
     return rv.tfidf_top_terms(neg.select("review_id", "bank_id", "review_text"))
 
 
-# --- reference SQL ---------------------------------------------------------------------
+# --- results stated in SQL (DuckDB dialect) ---------------------------------------
 
 # Current row per review, normalised and filtered; latest model score per review with
 # its three-way label; the best theme per review; the report base of known banks.

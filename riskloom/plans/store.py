@@ -25,7 +25,7 @@ def review_upsert(spark: SparkSession, table_dir: str, out_dir: str | None = Non
 
 
 def review_integrity_checks(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Key, uniqueness, reference and domain violations of the raw reviews and banks."""
+    """Key, uniqueness, foreign-key and domain violations of the raw reviews and banks."""
     return store.integrity_checks(_read(spark, table_dir, REVIEWS), _read(spark, table_dir, BANKS))
 
 

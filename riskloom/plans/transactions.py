@@ -119,7 +119,7 @@ def approx_customer_distinct_counts(spark: SparkSession, table_dir: str) -> Data
     return feat.approx_distinct_counts(load_accepted(spark, table_dir))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- results stated in SQL (DuckDB dialect) ---------------------------------------
 
 # Accepted rows: NaN amounts as NULL, identical rows once, ids with differing rows
 # dropped, strict ISO time parsed to an instant, CustomerId present.
