@@ -25,6 +25,7 @@ def features_of(spark, rows):
     return {r.CustomerId: r.asDict() for r in out.collect()}
 
 
+# Transactions made up for the test.
 BASIC = [
     ("T1", "C1", "P1", "airtime", "web", "A", 100.0, 100.0, "2019-01-01T10:00:00Z", 1),
     ("T2", "C1", "P2", "financial_services", "mobile", "B", -40.0, 40.0, "2019-01-02T02:00:00Z", 2),
@@ -67,6 +68,7 @@ def test_feature_column_order_and_no_missing(spark):
 
 
 def test_edge_cases(spark):
+    # Edge-case rows made up for the test.
     rows = [
         ("S1", "ONE", "P", "c", "ch", "pr", 10.0, 10.0, "2019-01-01T10:00:00Z", 1),
         ("N1", "NULLS", None, None, None, None, None, None, "2019-01-01T10:00:00Z", None),

@@ -81,3 +81,15 @@ def test_feature_stream_on_odd_rows_equals_batch(spark, odd_dir, tmp_path):
     want = T.customer_features(spark, odd_dir)
     rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
     assert same_rows(got.select(want.columns).select(rounded), want.select(rounded))
+
+
+def test_quarantine_stream_tables_partition_the_feed(spark, sf0001, tmp_path):
+    feed = os.path.join(sf0001, "wallet_transactions.parquet")
+    src = split_into_files(spark, feed, str(tmp_path / "feed"), 2)
+    state = str(tmp_path / "state")
+    routed = stx.transaction_quarantine_stream(spark, src, state, max_files_per_trigger=1, buckets=4)
+    accepted = stx.accepted_rows(spark, state)
+    rejected = stx.quarantined_rows(spark, state)
+    assert accepted.count() + rejected.count() == routed.count() == spark.read.parquet(feed).count()
+    want = T.val.accepted_transactions(T.load_transactions(spark, sf0001)).select("TransactionId")
+    assert same_rows(accepted.select("TransactionId"), want)
