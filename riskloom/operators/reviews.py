@@ -162,7 +162,10 @@ def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=
     per_theme = []
     for theme, (rank, terms) in themes.items():
         hits = [F.when(F.instr(F.col("_padded"), f" {t} ") > 0, F.lit(t)) for t, _ in terms]
-        score = sum((F.when(F.instr(F.col("_padded"), f" {t} ") > 0, F.lit(w)).otherwise(F.lit(0)) for t, w in terms), F.lit(0))
+        score = sum(
+            (F.when(F.instr(F.col("_padded"), f" {t} ") > 0, F.lit(w)).otherwise(F.lit(0)) for t, w in terms),
+            F.lit(0),
+        )
         per_theme.append(
             F.struct(
                 score.cast("bigint").alias("score"),
@@ -176,7 +179,7 @@ def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=
         best = F.array_max(F.array(*per_theme))
     else:
         best = F.lit(None).cast("struct<score:bigint,neg_rank:int,theme:string,terms:array<string>>")
-    hit = best.isNotNull() & (best["score"] > 0)
+    hit = F.col("_best").isNotNull() & (F.col("_best.score") > 0)
     return with_pad.withColumn("_best", best).select(
         *df.columns,
         F.when(hit, F.col("_best.theme")).otherwise(F.lit(default)).alias(prefix),
