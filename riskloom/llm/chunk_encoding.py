@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20  # texts encoded at a time, so that a worker's memory stays small
 CACHED_CHUNKS = 400_000  # chunks whose ids a worker keeps between slices
 
-# A space next to other white space (the second class also holds separators that only
-# some libraries count as white space), or at the start or end of the text.
-IRREGULAR_SPACES = r"^ |[\s\x0b\x1c-\x1f\x85\p{Z}] | [\s\x0b\x1c-\x1f\x85\p{Z}]| $"
+# A space next to other white space, or at the start or end of the text. The class also
+# holds separators that only some libraries count as white space, and the mark that
+# sentencepiece writes for a space.
+IRREGULAR_SPACES = r"^ |[\s\x0b\x1c-\x1f\x85\p{Z}▁] | [\s\x0b\x1c-\x1f\x85\p{Z}▁]| $"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,7 +85,7 @@ class ChunkEncoder:
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), joined.buffers()[2]])
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}  # one per tokenizer file and worker process
+_ENCODERS: dict = {}  # by tokenizer file, in each worker process
 
 
 def byte_bpe_encoder(path: str) -> ChunkEncoder:
@@ -106,3 +107,21 @@ def byte_bpe_encoder(path: str) -> ChunkEncoder:
 
         _ENCODERS[path] = ChunkEncoder(encode, lambda chunks: encode([" " + c for c in chunks]))
     return _ENCODERS[path]
+
+
+def piece_encoder(path: str) -> tuple[ChunkEncoder, object]:
+    """Encoder for a sentencepiece model whose pieces never cross a space, and the model.
+    A text's bytes are its ids as little-endian unsigned 32-bit integers."""
+    if path not in _ENCODERS:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=path)
+        pieces = (model.id_to_piece(i).lstrip("▁") for i in range(model.get_piece_size()))
+        if any("▁" in piece for piece in pieces):
+            raise ValueError(f"pieces of {path} run over spaces; its texts can't be encoded in chunks")
+
+        def encode(texts: list[str]) -> list[bytes]:
+            return [np.array(ids, "<u4").tobytes() for ids in model.encode(texts, num_threads=1)]
+
+        _ENCODERS[path] = (ChunkEncoder(encode, encode), model)
+    return _ENCODERS[path]
