@@ -173,6 +173,7 @@ def exact_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     parts = rest.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     rest = rest.join(parts, "hub").withColumn("part", F.pmod(F.hash("doc_id"), F.col("parts")))
     rest = rest.withColumn("block", F.explode(every_block)).select("hub", "part", "block", "doc_id", "pairs")
+    rest = rest.toDF(*rest.columns)  # columns of its own, as both sides come from one table
     large = large.join(parts, "hub").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     large = large.select("hub", "part", "block", "doc_id", "pairs")
     cells = rest.groupBy("hub", "part", "block").cogroup(large.groupBy("hub", "part", "block"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.chunk_encoding import tokenizer_path
 from riskloom.llm.token_files import token_arrays
-from riskloom.session import table_path, work_dir
+from riskloom.session import materialize, table_path, work_dir
 
 SEQUENCE_TOKENS = 2048
 UNITS = 256  # lengths are planned in 256ths of a sequence, rounded up
@@ -164,6 +164,7 @@ def pack_documents(
     before = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_task.select("task", "size", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     histogram = {r["size"]: r["n"] for r in by_task.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    offsets = materialize(offsets, "packing")  # of known size, so that ids needn't move to join it
     slots = spark.createDataFrame(plan_slots(histogram), SLOTS)  # bounded by the number of sizes
 
     ranked = pieces.join(offsets, ["task", "size"]).withColumn("place", F.col("place") + F.col("earlier"))
