@@ -29,6 +29,7 @@ from riskloom.session import materialize, table_path
 RETAINED = 32  # hashes kept per sketch
 LEAST_ESTIMATE = 0.5  # pairs estimated below this aren't compared in full
 BLOCK = 512  # sets compared in one task at a time
+BROADCAST_IDS = 1_000_000  # up to so many ids go to all executors, so that texts needn't move
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -155,7 +156,9 @@ def exact_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     members = pairs.union(pairs.select("hub", F.col("hub").alias("doc_id")).distinct())
     blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    wanted = members.select("doc_id").distinct()
+    wanted = materialize(members.select("doc_id").distinct(), "near_duplicates")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, pairs binary")
     full = members.join(blocks, "hub").join(sets, "doc_id")
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
