@@ -2,10 +2,10 @@
 
 Words that nearly every document has, or hardly any other has, say little about what a
 document is a copy of. A fingerprint is made of the terms in between, by their document
-frequency over the whole corpus. Each of SIGNATURES parts hashes the terms that belong to
-one random subset of this lexicon. Subsets come in sizes that halve from one to the next,
-and a document uses the smallest in which it has a term: so parts hold few terms, and an
-edit changes some parts but not all, whatever the document's length.
+frequency over the whole corpus. Each of SIGNATURES parts puts this lexicon in a random
+order of its own, whose beginnings are subsets nested in each other, and hashes what the
+document has in the smallest subset that it reaches. So an edit changes some parts but not
+all, however long the document is.
 """
 
 from __future__ import annotations
@@ -47,26 +47,15 @@ def signatures(text: Column, lexicon: list[int]) -> Column:
     table = F.from_json(F.lit(str(lexicon)), "array<bigint>")
 
     def known(found: Column) -> Column:
-        inside = F.filter(found, lambda t: F.getbit(F.get(table, F.shiftright(t, 5)), t % 32) == 1)
-        return F.when(F.size(inside) > 0, inside).otherwise(found)
+        return F.filter(found, lambda t: F.getbit(F.get(table, F.shiftright(t, 5)), t % 32) == 1)
 
-    def draw(found: Column, number: int) -> Column:
-        """Every term's place in lexicon ``number``: the smaller, the smaller the subsets it is in."""
-        places = F.transform(found, lambda t: F.shiftrightunsigned(F.xxhash64(t, F.lit(number)), 1))
-        return F.struct(places.alias("places"), F.array_min(places).alias("least"))
+    def parts(found: Column) -> Column:
+        orders = [F.transform(found, lambda t: F.xxhash64(t, F.lit(number))) for number in range(SIGNATURES)]
+        return F.array(*map(F.array_min, orders))
 
-    def part(drawn: Column) -> Column:
-        size = F.ceil(F.log2(drawn["least"] + F.lit(1.0)))
-        subset = F.struct(drawn["places"].alias("places"), F.pow(F.lit(2.0), size).alias("bound"))
-        return F.transform(
-            F.array(subset), lambda s: F.hash(F.filter(s["places"], lambda place: place < s["bound"]))
-        )[0]
-
-    parts = F.transform(
-        F.transform(F.array(terms(text)), known),
-        lambda found: F.transform(F.array(*(draw(found, k) for k in range(SIGNATURES))), part),
-    )[0]
-    return F.when(F.trim(text) != "", parts)
+    both = F.transform(F.array(terms(text)), lambda found: F.array(known(found), found))[0]
+    chosen = F.filter(both, lambda found: F.size(found) > 0)
+    return F.get(F.transform(F.slice(chosen, 1, 1), parts), F.lit(0))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -77,7 +66,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 def as_text(parts: Column) -> Column:
     """A fingerprint as hexadecimal text; empty if it has no parts."""
-    return F.coalesce(F.array_join(F.transform(parts, lambda p: F.lpad(F.hex(p.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""), F.lit(""))
+    return F.coalesce(F.array_join(F.transform(parts, lambda p: F.lpad(F.hex(p.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""), F.lit(""))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
