@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.chunk_encoding import text_slices
-from riskloom.session import materialize, table_path
+from riskloom.session import materialize, table_path, work_dir
 
 FREQUENT = 1000  # words that are clustered by themselves
 ENDINGS = 509  # groups of endings for all other words
@@ -175,7 +175,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     with A-Z in lower case. Null texts have only an end. A null ``learn`` is false. Rows without
     an id are left out. Without anything to learn from, both models know no word.
     """
-    blocks = materialize(text_blocks(docs), "class_model")
+    spark, path = docs.sparkSession, f"{work_dir(docs.sparkSession, 'class_model')}/blocks"
+    text_blocks(docs).write.option("compression", "zstd").parquet(path)
+    blocks = spark.read.parquet(path)
     words = block_words(blocks)
     vocabulary = words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total"))
     vocabulary = materialize(vocabulary, "class_model")
@@ -206,18 +208,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        codes, hashes = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["words"], "<i8")
-        count = np.zeros(len(hashes) + 1)
-        count[counts["code"].to_numpy()] = counts["total"]
+        codes, endings = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["endings"], "<i2")
+        count = np.zeros(len(endings) + 1)
+        count[counts["code"].to_numpy(int)] = counts["total"]
         count[-1] = texts
-        group = of[units_of(hashes, np.frombuffer(row["endings"], "<i2"), frequent)]
+        unit = np.append(FREQUENT + endings.astype(np.int64), UNITS - 1)
+        single = counts[counts["place"] >= 0]
+        unit[single["code"].to_numpy(int)] = single["place"]
+        group = of[unit]
         within = np.log10(np.maximum(count - DISCOUNT, DISCOUNT / 4) / np.maximum(tokens[group], 1))
         within = np.where(count > 0, within, unseen[group])
         within[-1] = 0
         base = np.log10((count + 1) / (n + v + 1))
         path = group[codes]
         model = within[codes] + moves[np.concatenate([[CLASSES - 1], path[:-1]]), path]
-        ends = np.flatnonzero(codes == len(hashes))
+        ends = np.flatnonzero(codes == len(endings))
         starts = np.concatenate([[0], ends[:-1] + 1])
         return pd.DataFrame(
             {
@@ -230,8 +235,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             }
         )
 
-    known = words.select("word", "block", "code").join(vocabulary, "word").select("block", "code", "total")
-    cells = blocks.select("block", "doc_ids", "codes", "words", "endings").groupBy("block").cogroup(known.groupBy("block"))
+    places = spark.createDataFrame([(int(w), i) for i, w in enumerate(frequent)], "word long, place int")
+    counted = vocabulary.join(F.broadcast(places), "word", "left").withColumn("place", F.coalesce("place", F.lit(-1)))
+    known = words.select("word", "block", "code").join(counted, "word").select("block", "code", "total", "place")
+    cells = blocks.select("block", "doc_ids", "codes", "endings").groupBy("block").cogroup(known.groupBy("block"))
     return cells.applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
