@@ -15,7 +15,7 @@ from riskloom.session import materialize, table_path
 BOILERPLATE_RATIO = 0.1  # share of a site's pages from which on a line is boilerplate
 LEAST_PAGES = 5  # pages that must carry a line before its share means anything
 
-_PAGE = F.lit(0).cast("long")  # stands for the page itself among its lines
+_PAGE = 0  # stands for the page itself among its lines
 
 
 def _line_hash(line: Column) -> Column:
@@ -30,7 +30,7 @@ def boilerplate_lines(
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), _line_hash))
     found = pages.select(
-        F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.explode(F.array_append(lines, _PAGE)).alias("line")
+        F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.explode(F.array_append(lines, F.lit(_PAGE).cast("long"))).alias("line")
     )
     counts = found.distinct().groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least)
     counts = materialize(counts, "site_lines")
