@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20  # texts encoded at a time, so that a worker's memory stays small
+SLICE_BYTES = 6 << 20  # texts encoded at a time, so that a worker's memory stays small
 CACHED_CHUNKS = 400_000  # chunks whose ids a worker keeps between slices
 
 # A space next to other white space, or at the start or end of the text. The class also
