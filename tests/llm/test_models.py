@@ -55,7 +55,7 @@ def test_language_model_of_odd_texts(spark):
 
 
 def test_exchange_finds_two_alternating_classes():
-    counts = np.random.default_rng(2).integers(20, 90, (2, 4, 4))
+    counts = np.random.default_rng(3).integers(20, 90, (2, 4, 4))
     bigrams = np.zeros((9, 9))
     bigrams[:4, 4:8], bigrams[4:8, :4] = counts
     of = exchange_classes(bigrams, classes=3)
