@@ -1,7 +1,7 @@
 """Seeded, exactly-sized stratified sampling: train/test split, k folds, class weights.
 
 Membership is decided by a seeded hash of the key, ranked within each class with the
-distributed ``rank_within`` (no window over a whole class). Class quotas are computed
+distributed ``rank_by_hash`` (no window over a whole class). Class quotas are computed
 from the class counts, so the counts per class are exact and repeatable.
 """
 
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.stats import rank_within
+from riskloom.operators.stats import rank_by_hash
 
 
 def _shuffle_key(key: str, seed: int):
@@ -38,7 +38,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = test_quotas(counts, test_share)
     quota_map = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
-    ranked = rank_within(df.withColumn("_h", _shuffle_key(key, seed)), label, ["_h", key])
+    ranked = rank_by_hash(df.withColumn("_h", _shuffle_key(key, seed)), label, "_h", key)
     return ranked.withColumn(
         "split", F.when(F.col("_rank") < quota_map[F.col(label)], F.lit("test")).otherwise(F.lit("train"))
     ).drop("_h", "_rank")
@@ -46,7 +46,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` 0..k-1; within each class fold sizes differ by at most one."""
-    ranked = rank_within(df.withColumn("_h", _shuffle_key(key, seed + 1)), label, ["_h", key])
+    ranked = rank_by_hash(df.withColumn("_h", _shuffle_key(key, seed + 1)), label, "_h", key)
     return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_h", "_rank")
 
 

@@ -3,18 +3,18 @@
 ``exact_medians``: an approximate quantile sketch brackets the middle ranks, the
 exact count below the bracket is taken, and only the distinct values inside the
 narrow bracket (a ~1e-4 share of the column), with their counts, are ranked. If a
-sketch ever misses the middle ranks, that column falls back to ``median``.
+sketch ever misses the middle ranks, the bracket is widened and tried again.
 
-``rank_within``: a range-partitioned sort gives each partition a contiguous slice of
-the order; per-partition counts (a table of partitions x groups rows) turn local row
-numbers into exact global ranks per group.
+``rank_by_hash``: the leading bits of a uniform hash cut the order into buckets of equal
+size; bucket counts (a table of buckets x groups rows) turn row numbers within a bucket
+into exact ranks per group. A row's bucket depends on the row alone, so the counts hold
+however often and wherever the input is computed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _ACCURACY = 100_000
 
@@ -33,21 +33,19 @@ def melt(df: DataFrame, columns, name: str = "feature", value: str = "value", dt
     ).select(f"_kv.{name}", f"_kv.{value}")
 
 
-def exact_medians(df: DataFrame, columns) -> DataFrame:
+def exact_medians(df: DataFrame, columns, margin: float = 2.0 / _ACCURACY) -> DataFrame:
     """Exact median (mean of the middle two for even counts) and null count per column.
 
     Returns (feature, median, null_count, non_null); median is NULL for a column with no
     non-null values. Values inside the bracket are counted per distinct value, so heavy
     ties at the median collapse to one row instead of being gathered one by one.
+    ``margin`` is the share of ranks on either side of the middle that the bracket spans.
     """
-    from pyspark.sql import Window
-
     long = melt(df, columns)
-    eps = 2.0 / _ACCURACY
     sketch = long.groupBy("feature").agg(
         F.count("value").alias("non_null"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], _ACCURACY).alias("_b"),
+        F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], _ACCURACY).alias("_b"),
     ).select(
         "feature", "non_null", "null_count",
         F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
@@ -75,10 +73,8 @@ def exact_medians(df: DataFrame, columns) -> DataFrame:
     # One row per column: the fitted values are a small, bounded result.
     rows = out.collect()
     missed = [r.feature for r in rows if r.non_null > 0 and (r._v_lo is None or r._v_hi is None)]
-    exact = {}
-    if missed:
-        for r in melt(df, missed).groupBy("feature").agg(F.median("value").alias("m")).collect():
-            exact[r.feature] = r.m
+    # A margin of a half takes in every value, so this ends.
+    exact = {r.feature: r.median for r in exact_medians(df, missed, min(0.5, 10 * margin)).collect()} if missed else {}
     result = []
     for r in rows:
         if r.non_null == 0:
@@ -93,42 +89,21 @@ def exact_medians(df: DataFrame, columns) -> DataFrame:
     )
 
 
-def rank_within(df: DataFrame, group: str, order, partitions: int | None = None) -> DataFrame:
-    """Add ``_rank`` (0-based) = position of each row in ``order`` within its ``group``.
-
-    ``order`` must make rows unique within a group for the ranks to be repeatable.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [group, *order]
-    sorted_df = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
+def rank_by_hash(df: DataFrame, group: str, hashed: str, key: str, bits: int = 10) -> DataFrame:
+    """Add ``_rank`` (0-based) = position of each row in its ``group``, ordered by the uniform
+    64-bit hash in ``hashed`` and then by ``key``, in 2 ** ``bits`` buckets."""
+    placed = df.withColumn("_bucket", F.shiftright(hashed, 64 - bits))
+    counts = placed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(group).alias("_group"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def local_ranks(batches):
-        # Rows of one partition arrive in sorted order, batch after batch; number
-        # them per group, carrying the counts across batches.
-        seen: dict = {}
-        for pdf in batches:
-            idx = pdf.groupby(group, sort=False, dropna=False).cumcount()
-            base = pdf[group].map(lambda g: seen.get(g, 0))
-            pdf["_local"] = (idx + base).astype("int64")
-            for g, c in pdf[group].value_counts(dropna=False).items():
-                seen[g] = seen.get(g, 0) + int(c)
-            yield pdf
-
-    local = sorted_df.mapInPandas(local_ranks, schema)
-    counts = sorted_df.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
-    # partitions x groups rows: bounded by the partition count we chose.
+    within = Window.partitionBy(group, "_bucket").orderBy(hashed, key)
+    # The offsets are at most buckets x groups rows.
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_b"))
     return (
-        local.join(F.broadcast(offsets), ["_pid", group])
+        placed.withColumn("_local", F.row_number().over(within) - 1)
+        .join(F.broadcast(offsets), same)
         .withColumn("_rank", F.col("_offset") + F.col("_local"))
-        .drop("_pid", "_local", "_offset")
+        .drop("_bucket", "_local", "_offset", "_group", "_b")
     )

@@ -1,9 +1,12 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from riskloom.operators import metrics, sampling
+from riskloom.operators.stats import rank_by_hash
 from riskloom.plans import evaluation as E
 from riskloom.plans import modelling as M
 from tests.oracle import assert_matches
@@ -37,7 +40,7 @@ def test_auc_against_brute_force_and_partitioning(spark):
     df = spark.createDataFrame(rows, "label int, score double")
     want = _brute_auc(rows)
     for parts in (1, 3, 16):
-        got = metrics.roc_auc(df.repartition(parts), "label", "score", partitions=parts).first().roc_auc
+        got = metrics.roc_auc(df.repartition(parts), "label", "score", buckets=parts).first().roc_auc
         assert math.isclose(got, want, rel_tol=1e-12)
     approx = metrics.approx_roc_auc(df, "label", "score").first().roc_auc
     assert abs(approx - want) <= 0.02
@@ -78,17 +81,31 @@ def test_split_and_folds(spark, sf001):
     assert math.isclose(sum(r.rows * r.weight for r in w.values()), n)
 
 
-def test_rank_within_is_exact(spark):
-    from riskloom.operators.stats import rank_within
-
-    df = spark.createDataFrame([(i % 3, (i * 7919) % 1000, f"k{i}") for i in range(999)], "g int, h int, k string")
-    ranked = rank_within(df, "g", ["h", "k"], partitions=5)
-    for g in range(3):
-        got = [r.k for r in ranked.where(F.col("g") == g).orderBy("_rank").collect()]
-        want = [k for _, k in sorted((h, k) for gg, h, k in
-                                     [(i % 3, (i * 7919) % 1000, f"k{i}") for i in range(999)] if gg == g)]
-        assert got == want
-        assert [r._rank for r in ranked.where(F.col("g") == g).orderBy("_rank").collect()] == list(range(333))
+def test_ranks_have_no_gap_in_a_large_table(spark):
+    rows = spark.range(0, 300_000, numPartitions=16).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("h"), "id", F.repeat(F.lit("x"), 20).alias("other")
+    )
+    ranked = rank_by_hash(rows, "g", "h", "id")
+    assert ranked.columns == [*rows.columns, "_rank"]
+    found = ranked.groupBy("g").agg(F.count("*"), F.count_distinct("_rank"), F.min("_rank"), F.max("_rank")).collect()
+    assert [tuple(r)[1:] for r in found] == [(100_000, 100_000, 0, 99_999)] * 3
+    first = ranked.where("_rank < 50 and g = 1").orderBy("_rank").select("id").collect()
+    assert first == rows.where("g = 1").orderBy("h", "id").limit(50).select("id").collect()
+
+
+def test_auc_of_many_distinct_scores_equals_the_rank_formula(spark):
+    n = 400_000
+    draw = np.random.default_rng(3)
+    label = (draw.random(n) < 0.2).astype(int)
+    score = draw.random(n) + 0.4 * label
+    ranks = np.empty(n)
+    ranks[np.argsort(score)] = np.arange(1, n + 1)
+    ones = int(label.sum())
+    want = (ranks[label == 1].sum() - ones * (ones + 1) / 2) / (ones * (n - ones))
+    df = spark.createDataFrame(pd.DataFrame({"label": label, "score": score}))
+    for parts in (1, 16, 200):
+        got = metrics.roc_auc(df.repartition(parts), "label", "score").first().roc_auc
+        assert math.isclose(got, want, rel_tol=1e-9)
 
 
 def test_grouped_auc_equals_separate_auc(spark):
