@@ -84,6 +84,8 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')  # a quote inside a quoted value is doubled
+            .option("multiLine", True)
             .csv(path)
         )
     else:

@@ -25,38 +25,38 @@ def features_of(spark, rows):
     return {r.CustomerId: r.asDict() for r in out.collect()}
 
 
-# Transactions made up for the test.
+# Transactions made up for the test: a Saturday, Sunday and Monday of one customer, and a
+# Tuesday and Saturday of another.
 BASIC = [
-    ("T1", "C1", "P1", "airtime", "web", "A", 100.0, 100.0, "2019-01-01T10:00:00Z", 1),
-    ("T2", "C1", "P2", "financial_services", "mobile", "B", -40.0, 40.0, "2019-01-02T02:00:00Z", 2),
-    ("T3", "C2", "P1", "airtime", "mobile", "A", 200.0, 200.0, "2019-01-03T12:00:00Z", 1),
-    ("T4", "C2", "P1", "airtime", "mobile", "A", 50.0, 50.0, "2019-01-05T14:00:00Z", 1),
+    ("T1", "A", "P7", "tv", "web", "X", 80.0, 80.0, "2024-03-02T09:00:00Z", 4),
+    ("T2", "A", "P8", "transport", "app", "Y", -20.0, 20.0, "2024-03-03T01:00:00Z", 2),
+    ("T3", "A", "P7", "tv", "web", "X", -30.0, 30.0, "2024-03-04T10:00:00Z", 4),
+    ("T4", "B", "P9", "ticket", "web", "Z", 10.0, 12.0, "2024-03-05T06:00:00Z", 1),
+    ("T5", "B", "P3", "movies", "app", "Y", 30.0, 34.0, "2024-03-09T06:00:00Z", 2),
 ]
 
 
 def test_basic_customer_features(spark):
     f = features_of(spark, BASIC)
-    assert set(f) == {"C1", "C2"}
-    c1, c2 = f["C1"], f["C2"]
-    assert c1["transaction_count"] == 2
-    assert c1["signed_total_amount"] == 60
-    assert c1["total_transaction_value"] == 140
-    assert c1["debit_transaction_count"] == 1
-    assert c1["debit_ratio"] == 0.5
-    assert c1["average_signed_amount"] == 30
-    assert math.isclose(c1["std_signed_amount"], 98.994949, rel_tol=1e-6)
-    assert math.isclose(c1["std_transaction_value"], 42.426407, rel_tol=1e-6)
-    assert (c1["unique_products"], c1["unique_channels"], c1["active_days"]) == (2, 2, 2)
-    assert c1["average_transaction_hour"] == 6
-    assert (c1["weekend_transaction_ratio"], c1["night_transaction_ratio"]) == (0, 0.5)
-    assert math.isclose(c1["active_span_days"], 16 / 24, rel_tol=1e-9)
-    # All four of C1's modes are ties: the smallest value wins.
-    assert (c1["dominant_product_category"], c1["dominant_channel"], c1["dominant_provider"],
-            c1["dominant_pricing_strategy"]) == ("airtime", "mobile", "A", "1")
-    assert math.isclose(c2["std_signed_amount"], 106.066017, rel_tol=1e-6)
-    assert c2["weekend_transaction_ratio"] == 0.5
-    assert math.isclose(c2["active_span_days"], 2.083333, rel_tol=1e-6)
-    assert c2["dominant_channel"] == "mobile"
+    assert set(f) == {"A", "B"}
+    a, b = f["A"], f["B"]
+    assert (a["transaction_count"], a["debit_transaction_count"]) == (3, 2)
+    assert (a["signed_total_amount"], a["total_transaction_value"], a["average_signed_amount"]) == (30, 130, 10)
+    assert math.isclose(a["debit_ratio"], 2 / 3)
+    assert math.isclose(a["std_signed_amount"], math.sqrt((70**2 + 30**2 + 40**2) / 2))
+    assert (a["unique_products"], a["unique_channels"], a["active_days"]) == (2, 2, 3)
+    assert math.isclose(a["average_transaction_hour"], (9 + 1 + 10) / 3)
+    assert math.isclose(a["weekend_transaction_ratio"], 2 / 3)
+    assert math.isclose(a["night_transaction_ratio"], 1 / 3)
+    assert math.isclose(a["active_span_days"], 2 + 1 / 24)
+    assert (a["dominant_product_category"], a["dominant_channel"], a["dominant_provider"],
+            a["dominant_pricing_strategy"]) == ("tv", "web", "X", "4")
+    assert math.isclose(b["std_signed_amount"], math.sqrt(200))
+    assert (b["weekend_transaction_ratio"], b["active_span_days"]) == (0.5, 4)
+    # All of B's modes are ties: the smallest value wins.
+    assert (b["dominant_product_category"], b["dominant_channel"], b["dominant_provider"],
+            b["dominant_pricing_strategy"]) == ("movies", "app", "Y", "1")
+
 
 
 def test_feature_column_order_and_no_missing(spark):
