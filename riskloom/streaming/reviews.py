@@ -18,6 +18,7 @@ from riskloom.streaming.ledger import (
     BUCKET,
     BucketedLedger,
     file_stream,
+    kept_buckets,
     read_buckets,
     replace_buckets,
     run_to_end,
@@ -28,6 +29,7 @@ def review_upsert_stream(spark: SparkSession, source_dir: str, state_dir: str, f
                          buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge each micro-batch into the keyed store; returns the store."""
     root = state_dir.rstrip("/")
+    buckets = kept_buckets(spark, root, buckets)
     ledger = BucketedLedger(f"{root}/ledger", "review_id", buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -49,6 +51,7 @@ def monthly_sentiment_trend_stream(spark: SparkSession, source_dir: str, sentime
     """Maintain the per-bank monthly trend; a later version of a review replaces the
     earlier one, late reviews still count. ``sentiment`` and ``banks`` are lookups."""
     root = state_dir.rstrip("/")
+    buckets = kept_buckets(spark, root, buckets)
     ledger = BucketedLedger(f"{root}/ledger", "review_id", buckets)
     lookup_path = f"{root}/sentiment"
     sentiment.write.mode("overwrite").parquet(lookup_path)

@@ -40,7 +40,8 @@ def test_feature_stream_equals_batch_with_restart(spark, sf0001, tmp_path):
     stx.customer_features_stream(spark, staged, state, max_files_per_trigger=1, buckets=8)
     for name in files[2:]:
         os.link(os.path.join(src, name), os.path.join(staged, name))
-    got = stx.customer_features_stream(spark, staged, state, max_files_per_trigger=1, buckets=8)
+    # A restart may ask for another width; the state keeps its own.
+    got = stx.customer_features_stream(spark, staged, state, max_files_per_trigger=1, buckets=12)
     want = T.customer_features(spark, sf0001)
     cols = want.columns
     rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
