@@ -35,6 +35,12 @@ def base(spark: SparkSession, table_dir: str) -> DataFrame:
     return rv.known_banks(enriched(spark, table_dir), _read(spark, table_dir, BANKS))
 
 
+def labelled(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reviews of known banks with their sentiment, for reports that use no theme."""
+    joined = cleaned(spark, table_dir).join(sentiment(spark, table_dir), "review_id", "left")
+    return rv.known_banks(joined, _read(spark, table_dir, BANKS))
+
+
 def shared_base(spark: SparkSession, table_dir: str) -> DataFrame:
     """The report base materialised once in the checkpoint folder, for reports that
     read it several times (per-bank totals, filtered subsets, keyword counts)."""
@@ -76,12 +82,12 @@ def review_sentiment_enrichment(spark: SparkSession, table_dir: str, out_dir: st
 
 def sentiment_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
     """Label counts and shares per bank plus an overall row, with labelled share."""
-    return rv.sentiment_distribution(base(spark, table_dir))
+    return rv.sentiment_distribution(labelled(spark, table_dir))
 
 
 def sentiment_by_rating(spark: SparkSession, table_dir: str) -> DataFrame:
     """Label shares per bank and star rating."""
-    return rv.sentiment_by_rating(base(spark, table_dir))
+    return rv.sentiment_by_rating(labelled(spark, table_dir))
 
 
 def theme_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -101,17 +107,17 @@ def leading_issue(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def bank_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reviews, mean rating, positive / negative shares and mean polarity per bank."""
-    return rv.bank_comparison(base(spark, table_dir))
+    return rv.bank_comparison(labelled(spark, table_dir))
 
 
 def rating_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
     """Reviews per bank and star rating, pivoted to one row per bank."""
-    return rv.rating_distribution(base(spark, table_dir))
+    return rv.rating_distribution(labelled(spark, table_dir))
 
 
 def monthly_sentiment_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     """Review and label counts and mean polarity per bank and month."""
-    return rv.monthly_sentiment_trend(base(spark, table_dir))
+    return rv.monthly_sentiment_trend(labelled(spark, table_dir))
 
 
 def theme_sentiment_crosstab(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def theme_sentiment_crosstab(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def rating_sentiment_mismatch(spark: SparkSession, table_dir: str) -> DataFrame:
     """Low-star reviews labelled positive and high-star reviews labelled negative."""
-    return rv.rating_sentiment_mismatch(base(spark, table_dir))
+    return rv.rating_sentiment_mismatch(labelled(spark, table_dir))
 
 
 def satisfaction_drivers(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -136,12 +142,15 @@ def pain_points(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def tfidf_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top ten TF-IDF terms per bank over all its reviews."""
-    return rv.tfidf_top_terms(shared_base(spark, table_dir).select("review_id", "bank_id", "review_text"))
+    return rv.tfidf_top_terms(
+        materialize(labelled(spark, table_dir).select("review_id", "bank_id", "review_text"), "review_base")
+    )
 
 
 def negative_review_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top ten TF-IDF terms per bank over its negative reviews (idf on those only)."""
-    neg = shared_base(spark, table_dir).where(F.col("sentiment_label") == "negative")
+    neg = labelled(spark, table_dir).where(F.col("sentiment_label") == "negative")
+    neg = materialize(neg, "review_base")
     return rv.tfidf_top_terms(neg.select("review_id", "bank_id", "review_text"))
 
 
