@@ -8,7 +8,6 @@ fixed point; cluster ids are renumbered by how disengaged each segment is.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -53,34 +52,39 @@ CATEGORICAL_PREDICTORS = (
 PREDICTORS = NUMERIC_PREDICTORS + CATEGORICAL_PREDICTORS
 
 
-def default_snapshot(features: DataFrame):
-    """Latest event over all customers plus exactly one day (a single scalar)."""
-    latest = features.agg(F.max("last_transaction").alias("m")).first().m
+def default_snapshot(features: DataFrame) -> F.Column:
+    """Latest event over all customers plus exactly 24 hours (a single scalar)."""
+    latest = features.agg(F.max(F.unix_micros("last_transaction")).alias("m")).first().m
     if latest is None:
         raise ValueError("no transactions to take a snapshot from")
-    return latest + dt.timedelta(days=1)
+    return F.timestamp_micros(F.lit(latest + 86_400_000_000))
 
 
-def rfm_metrics(features: DataFrame, snapshot=None) -> DataFrame:
-    """recency (whole days to the snapshot), frequency, monetary_value, snapshot."""
+def with_rfm(features: DataFrame, snapshot=None) -> DataFrame:
+    """``features`` with recency (whole days to the snapshot), frequency, monetary_value and
+    snapshot."""
     if snapshot is None:
-        snap = F.lit(default_snapshot(features)).cast("timestamp")
+        snap = default_snapshot(features)
     elif isinstance(snapshot, str):
         snap = parse_utc(F.lit(snapshot))
     else:
         snap = F.lit(snapshot).cast("timestamp")
     elapsed_us = F.unix_micros(snap) - F.unix_micros(F.col("last_transaction"))
-    return features.select(
-        KEY,
-        F.floor(elapsed_us / F.lit(86_400_000_000)).cast("bigint").alias("recency"),
-        F.col("transaction_count").cast("bigint").alias("frequency"),
-        F.coalesce(F.col("total_transaction_value"), F.lit(0.0)).alias("monetary_value"),
-        snap.alias("snapshot"),
-    )
+    return features.withColumns({
+        "recency": F.floor(elapsed_us / F.lit(86_400_000_000)).cast("bigint"),
+        "frequency": F.col("transaction_count").cast("bigint"),
+        "monetary_value": F.coalesce(F.col("total_transaction_value"), F.lit(0.0)),
+        "snapshot": snap,
+    })
 
 
-def rfm_scale(rfm: DataFrame) -> DataFrame:
-    """z-scores of the three RFM columns (population deviation; 0 deviation -> 1) and
+def rfm_metrics(features: DataFrame, snapshot=None) -> DataFrame:
+    """The RFM columns of each customer and their snapshot."""
+    return with_rfm(features, snapshot).select(KEY, *RFM, "snapshot")
+
+
+def with_scaled_rfm(rfm: DataFrame) -> DataFrame:
+    """``rfm`` with z-scores of its RFM columns (population deviation; 0 deviation -> 1) and
     the deterministic rule label (recent-inactive, infrequent, low spend)."""
     aggs = []
     for c in RFM:
@@ -90,12 +94,16 @@ def rfm_scale(rfm: DataFrame) -> DataFrame:
     for c, out in zip(RFM, SCALED):
         m, s = mom[f"m_{c}"], mom[f"s_{c}"]
         div = 1.0 if not s else float(s)
-        cols[out] = (F.col(c).cast("double") - F.lit(float(m))) / F.lit(div)
-    scaled = rfm.select(KEY, *[e.alias(n) for n, e in cols.items()])
+        cols[out] = (F.col(c).cast("double") - F.lit(float(m or 0.0))) / F.lit(div)
     rule = (
         (F.col("recency_scaled") > 0) & (F.col("frequency_scaled") < 0) & (F.col("monetary_scaled") < 0)
     )
-    return scaled.withColumn("rule_high_risk", rule.cast("int"))
+    return rfm.withColumns(cols).withColumn("rule_high_risk", rule.cast("int"))
+
+
+def rfm_scale(rfm: DataFrame) -> DataFrame:
+    """Scaled RFM columns and rule label of each customer."""
+    return with_scaled_rfm(rfm).select(KEY, *SCALED, "rule_high_risk")
 
 
 def engagement_score() -> F.Column:
@@ -139,18 +147,17 @@ def check_binary_label(df: DataFrame, label: str = LABEL) -> None:
         )
 
 
-def attach_target(features: DataFrame, rfm: DataFrame, scaled: DataFrame, label: DataFrame, extra=()) -> DataFrame:
-    """features LEFT JOIN rfm, scaled, label on the key; fails on uncovered customers."""
-    joined = (
-        features.join(rfm.select(KEY, *RFM), KEY, "left")
-        .join(scaled.select(KEY, *SCALED), KEY, "left")
-        .join(label.select(KEY, *extra, LABEL), KEY, "left")
-    )
-    uncovered = joined.where(F.col(LABEL).isNull() | F.col("recency").isNull()).limit(1).count()
-    if uncovered:
+def attach_target(features: DataFrame, scaled: DataFrame, label: DataFrame | None = None, extra=()) -> DataFrame:
+    """``scaled`` (the features with RFM columns, scaled and not) with its label: the rule label,
+    or that of the ``label`` table, joined by customer. Fails on customers without one."""
+    if label is None:
+        labelled = scaled.withColumn(LABEL, F.col("rule_high_risk"))
+    else:
+        labelled = scaled.join(label.select(KEY, *extra, LABEL), KEY, "left")
+    if not labelled.where(F.col(LABEL).isNull() | F.col("recency").isNull()).isEmpty():
         raise ValueError("customers without RFM values or label")
-    check_binary_label(joined)
-    return joined.select(*features.columns, *RFM, *SCALED, *extra, LABEL)
+    check_binary_label(labelled)
+    return labelled.select(*features.columns, *RFM, *SCALED, *extra, LABEL)
 
 
 def select_model_data(dataset: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:

@@ -30,11 +30,9 @@ def load_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _rule_dataset(spark, table_dir) -> DataFrame:
     features = load_features(spark, table_dir)
-    metrics = rfm.rfm_metrics(features)
-    scaled = rfm.rfm_scale(metrics)
-    label = scaled.select(rfm.KEY, F.col("rule_high_risk").alias(rfm.LABEL))
+    scaled = rfm.with_scaled_rfm(rfm.with_rfm(features))
     # Fits read the dataset several times: materialise it once.
-    return materialize(rfm.attach_target(features, metrics, scaled, label), "modelling_dataset")
+    return materialize(rfm.attach_target(features, scaled), "modelling_dataset")
 
 
 # --- RFM and the proxy target ------------------------------------------------------
@@ -67,10 +65,9 @@ def proxy_risk_label(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def build_proxy_target(spark: SparkSession, table_dir: str) -> DataFrame:
     features = load_features(spark, table_dir)
-    metrics = rfm.rfm_metrics(features)
-    scaled = rfm.rfm_scale(metrics)
-    labelled = rfm.proxy_risk_label(rfm.rfm_cluster(scaled, k=3, seed=SEED))
-    return rfm.attach_target(features, metrics, scaled, labelled, extra=("rfm_cluster",))
+    scaled = rfm.with_scaled_rfm(rfm.with_rfm(features))
+    clustered = rfm.rfm_cluster(scaled.select(rfm.KEY, *rfm.SCALED), k=3, seed=SEED)
+    return rfm.attach_target(features, scaled, rfm.proxy_risk_label(clustered), extra=("rfm_cluster",))
 
 
 def proxy_target_build(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,8 +31,10 @@ class ModellingData:
     target_rate: float
 
 
-def modelling_data(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> ModellingData:
-    """Write the modelling table, project the predictors, split and fold it."""
+def modelling_data(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, folds: bool = True
+) -> ModellingData:
+    """Write the modelling table, project the predictors, split it and, with ``folds``, fold it."""
     out_dir = out_dir or work_dir(spark, "modelling_data")
     path = f"{out_dir.rstrip('/')}/modelling_table"
     build_proxy_target(spark, table_dir).write.mode("overwrite").parquet(path)
@@ -41,10 +43,11 @@ def modelling_data(spark: SparkSession, table_dir: str, out_dir: str | None = No
     split_path = f"{out_dir.rstrip('/')}/split"
     split.write.mode("overwrite").parquet(split_path)
     split = spark.read.parquet(split_path)
-    train = sampling.stratified_folds(split.where(F.col("split") == "train").drop("split"), rfm.KEY, rfm.LABEL, 5, SEED)
-    folds_path = f"{out_dir.rstrip('/')}/train_folds"
-    train.write.mode("overwrite").parquet(folds_path)
-    train = spark.read.parquet(folds_path)
+    train = split.where(F.col("split") == "train").drop("split")
+    if folds:
+        folds_path = f"{out_dir.rstrip('/')}/train_folds"
+        sampling.stratified_folds(train, rfm.KEY, rfm.LABEL, 5, SEED).write.mode("overwrite").parquet(folds_path)
+        train = spark.read.parquet(folds_path)
     test = split.where(F.col("split") == "test").drop("split")
     counts = split.agg(
         F.count(F.lit(1)).alias("n"),
@@ -55,8 +58,8 @@ def modelling_data(spark: SparkSession, table_dir: str, out_dir: str | None = No
 
 
 def _single_fit(spark, table_dir, candidate: tr.Candidate) -> DataFrame:
-    data = modelling_data(spark, table_dir)
-    model = tr.fit_candidate(data.train.drop("fold"), candidate, SEED)
+    data = modelling_data(spark, table_dir, folds=False)
+    model = tr.fit_candidate(data.train, candidate, SEED)
     return tr.score(model, data.test, "probability").select(rfm.KEY, rfm.LABEL, "probability")
 
 
@@ -132,9 +135,10 @@ def input_fingerprint(spark: SparkSession, table_dir: str) -> str:
     """Identity of a training input: the feed's files (path, size, modification time)
     and the library version, so a changed feed or library never reuses old output."""
     files = (
-        spark.read.parquet(table_path(table_dir, TRANSACTIONS))
-        .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        .distinct()
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(table_path(table_dir, TRANSACTIONS))
+        .select("path", "length", "modificationTime")  # lists the files without reading them
         .collect()
     )
     text = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)) + f"|{__version__}"
@@ -196,10 +200,16 @@ def training_run_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def champion_model_io(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Save the champion with its metadata to a new folder, reload it in a fresh
-    session and score the test customers with both; the probabilities must agree."""
+    """Save a champion with its metadata to a new folder, reload it in a fresh session and
+    score the test customers with both; the probabilities must agree. The model that is saved
+    is fitted here, with the champion's parameters, so that it never came from a file."""
     root = ensure_training(spark, table_dir)
-    model, meta = champ.load_champion(spark, f"{root}/champion")
+    _, meta = champ.load_champion(spark, f"{root}/champion")
+    best = spark.read.parquet(f"{root}/comparison").where("rank = 1").first()
+    winner = next(
+        c for c in tr.candidates() if (c.family, c.params_json) == (best.model_name, best.best_parameters)
+    )
+    model = tr.fit_candidate(spark.read.parquet(f"{root}/train_folds").drop("fold"), winner, SEED)
     test = spark.read.parquet(f"{root}/split").where(F.col("split") == "test").drop("split")
     before = tr.score(model, test, "probability_before").select(rfm.KEY, "probability_before")
     target = f"{work_dir(spark, 'champion_model_io')}/champion"

@@ -10,12 +10,13 @@ from riskloom.operators.sampling import stratified_folds
 
 
 def modelling_rows(spark, n=30):
-    rows = []
+    """Customers made up for the test: those at risk (every third) have larger numbers."""
+    draw, rows = np.random.default_rng(5), []
     for i in range(n):
-        t = i % 2
-        nums = [float(i + j + 0.5 * t) for j in range(len(NUMERIC_PREDICTORS))]
-        cats = ["category_b" if t else "category_a"] * 4
-        rows.append((f"C{i}", *nums, *cats, 20 * t + 1, 20 - 15 * t, 1000 - 800 * t, t, t))
+        risky = int(i % 3 == 0)
+        nums = [float(x) for x in draw.normal(2.0 * risky, 1.0, len(NUMERIC_PREDICTORS))]
+        cats = [str(x) for x in draw.choice(["low", "mid"] if risky else ["mid", "top"], 4)]
+        rows.append((f"K{i:03d}", *nums, *cats, 9 * risky, 7, 120 + i, risky, risky))
     schema = (
         "CustomerId string, "
         + ", ".join(f"{c} double" for c in NUMERIC_PREDICTORS) + ", "
@@ -74,6 +75,17 @@ def test_grid_search_scores_every_candidate(spark):
     assert all(0 <= r.mean_cv_roc_auc <= 1 for r in table)
 
 
+def test_larger_forest_reuses_the_smaller_one(spark):
+    data = select_model_data(modelling_rows(spark, 60))
+    folds = stratified_folds(data, "CustomerId", "is_high_risk", 2, 42)
+    grid = {"classifier__n_estimators": [4, 9], "classifier__max_depth": [3, None],
+            "classifier__min_samples_leaf": [1], "classifier__class_weight": [None]}
+    assert [len(s) for s in tr.forest_steps(tr.candidates({"random_forest": grid}))] == [2, 2]
+    table = tr.search_table(spark, tr.grid_search(folds, 2, grids={"random_forest": grid})).collect()
+    assert len({r.parameters for r in table}) == 4
+    assert all(r.mean_cv_roc_auc > 0.8 and r.mean_train_roc_auc > 0.8 for r in table)
+
+
 def test_probability_column_is_class_one(spark):
     data = select_model_data(modelling_rows(spark))
     model = tr.fit_candidate(data, tr.candidates()[0])
