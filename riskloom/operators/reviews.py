@@ -9,6 +9,8 @@ assigning themes needs no explode, join or shuffle.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from riskloom.functions.text import bigrams, padded_token_text, squeeze_whitespa
 DEFAULT_THEME = "User Experience & General Satisfaction"
 LABELS = ("positive", "negative", "neutral")
 NEUTRAL_BELOW = 0.70
-MAX_LEXICON_TERMS = 2000
+TERMS_AS_EXPRESSIONS = 200  # a longer lexicon is looked up instead; results are the same
 
 _DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}Z?)?$"
 
@@ -120,16 +122,9 @@ def label_sentiment(outputs: DataFrame, neutral_below: float = NEUTRAL_BELOW) ->
 
 
 def lexicon_entries(lexicon: DataFrame, kind: str) -> list[tuple[int, str, str, int]]:
-    """(theme_rank, theme, term, word count) of one kind; the lexicon is a small,
-    size-checked dimension table turned into column expressions."""
-    rows = (
-        lexicon.where(F.col("kind") == kind)
-        .select("theme_rank", "theme", "term")
-        .limit(MAX_LEXICON_TERMS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon of kind {kind} exceeds {MAX_LEXICON_TERMS} terms")
+    """(theme_rank, theme, term, word count) of one kind. The lexicon is written by hand, and so
+    small enough to become part of the plan."""
+    rows = lexicon.where(F.col("kind") == kind).select("theme_rank", "theme", "term").collect()
     out = []
     seen = set()
     for r in rows:
@@ -147,6 +142,38 @@ def _term_tokens(term: str) -> list[str]:
     return regex.findall(r"[\p{L}\p{N}]+", term.lower())
 
 
+def looked_up_theme(text: Column, entries) -> Column:
+    """The best theme of a text as (score, neg_rank, theme, terms): its word sequences are
+    looked up among the lexicon's terms, however many there are."""
+    table: dict[str, list] = {}
+    for rank, theme, term, words in entries:
+        table.setdefault(term, []).append({"neg_rank": -rank, "theme": theme, "words": words, "term": term})
+    known = F.from_json(
+        F.lit(json.dumps(table)), "map<string,array<struct<neg_rank:int,theme:string,words:int,term:string>>>"
+    )
+    parts = F.split(F.trim(padded_token_text(text)), " ")
+
+    def runs(n: int) -> Column:
+        return F.transform(
+            parts, lambda _, i: F.when(i + n <= F.size(parts), F.array_join(F.slice(parts, i + 1, n), " "))
+        )
+
+    every_run = F.flatten(F.array(*(runs(n) for n in sorted({words for *_, words in entries}))))
+    found = F.array_intersect(F.array_compact(every_run), F.map_keys(known))
+    hits = F.flatten(F.transform(found, lambda term: F.element_at(known, term)))
+
+    def total(every: Column, hit: Column) -> Column:
+        own = F.filter(every, lambda h: h["theme"] == hit["theme"])
+        return F.struct(
+            F.aggregate(own, F.lit(0).cast("bigint"), lambda s, h: s + h["words"]).alias("score"),
+            hit["neg_rank"].alias("neg_rank"),
+            hit["theme"].alias("theme"),
+            F.array_sort(F.transform(own, lambda h: h["term"])).alias("terms"),
+        )
+
+    return F.transform(F.array(hits), lambda every: F.array_max(F.transform(every, lambda hit: total(every, hit))))[0]
+
+
 def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=DEFAULT_THEME,
                  prefix: str = "identified_theme") -> DataFrame:
     """Best theme per row: score = sum of word counts of distinct matched terms,
@@ -175,7 +202,9 @@ def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=
             )
         )
     with_pad = df.withColumn("_padded", padded)
-    if per_theme:
+    if len(entries) > TERMS_AS_EXPRESSIONS:
+        best = looked_up_theme(F.col(text_col), entries)
+    elif per_theme:
         best = F.array_max(F.array(*per_theme))
     else:
         best = F.lit(None).cast("struct<score:bigint,neg_rank:int,theme:string,terms:array<string>>")

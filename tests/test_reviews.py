@@ -116,3 +116,11 @@ def test_sentiment_classifier_quality(spark, sf001):
     bounds = scored.agg(F.min("confidence"), F.max("confidence")).first()
     assert bounds[0] >= 0.5 and bounds[1] <= 1.0
     assert scored.count() == R.cleaned(spark, sf001).count()
+
+
+def test_long_lexicon_gives_the_same_themes(spark, sf001):
+    reviews = R.cleaned(spark, sf001).limit(400).select("review_id", "review_text")
+    entries = rv.lexicon_entries(spark.read.parquet(f"{sf001}/theme_lexicon.parquet"), "theme")
+    unused = [(99, "unused", f"unusedterm{i} x", 2) for i in range(300)]
+    short, long = rv.match_themes(reviews, entries), rv.match_themes(reviews, entries + unused)
+    assert sorted(short.collect()) == sorted(long.collect())
