@@ -105,3 +105,30 @@ def test_single_family_fits_clear_the_quality_floor(spark, sf001):
         assert auc >= 0.65, (job.__name__, auc)
         bounds = scored.agg(F.min("probability"), F.max("probability")).first()
         assert 0.0 <= bounds[0] and bounds[1] <= 1.0
+
+
+def test_training_scoring_and_the_saved_champion(spark, sf0001, monkeypatch):
+    """The whole run, and all jobs that use its result, with two candidates a family."""
+    from riskloom.plans import scoring, streams
+    from riskloom.plans import training as plans
+
+    few = {
+        "logistic_regression": {"classifier__C": [0.1, 1.0], "classifier__class_weight": [None]},
+        "random_forest": {"classifier__n_estimators": [5, 8], "classifier__max_depth": [3],
+                          "classifier__min_samples_leaf": [3], "classifier__class_weight": ["balanced"]},
+    }
+    monkeypatch.setattr(tr, "GRIDS", few)
+    board = {r["rank"]: r for r in plans.risk_model_training(spark, sf0001).collect()}
+    assert set(board) == {1, 2} and board[1].roc_auc >= board[2].roc_auc
+    assert plans.model_leaderboard(spark, sf0001).count() == 2
+    searched = plans.grid_search_cv(spark, sf0001).collect()
+    assert len(searched) == 4 and all(0.3 < r.mean_cv_roc_auc <= 1 for r in searched)
+    summary = plans.training_run_summary(spark, sf0001).first()
+    assert summary.train_rows + summary.test_rows == summary.total_rows
+    both = plans.champion_model_io(spark, sf0001).collect()
+    assert len(both) == summary.test_rows
+    assert all(r.probability_before == r.probability_after for r in both)
+    scored = scoring.score_batch(spark, sf0001).collect()
+    assert scored and all(0 <= r.risk_probability <= 1 for r in scored)
+    assert scoring.risk_scoring_batch(spark, sf0001).count() == summary.total_rows
+    assert streams.risk_scoring_stream(spark, sf0001).count() == len(scored)
