@@ -1,11 +1,12 @@
-"""Document fingerprints that survive edits (I-Match with randomised lexicons).
+"""Document fingerprints that survive edits (MinHash over a band of document frequency).
 
 Words that nearly every document has, or hardly any other has, say little about what a
 document is a copy of. A fingerprint is made of the terms in between, by their document
-frequency over the whole corpus. Each of SIGNATURES parts puts this lexicon in a random
-order of its own, whose beginnings are subsets nested in each other, and hashes what the
-document has in the smallest subset that it reaches. So an edit changes some parts but not
-all, however long the document is.
+frequency over the whole corpus. Each of SIGNATURES parts puts these terms in a random
+order of its own and keeps the hash of the document's first one. The share of equal parts
+estimates the share of terms that two documents have in common, so an edit changes some
+parts but not all, however long the document is. Equal fingerprints mean much the same
+terms, not the same text.
 """
 
 from __future__ import annotations
