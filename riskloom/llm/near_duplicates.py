@@ -5,7 +5,8 @@
    keep, somewhere, the same two values in a row, except in about 1 of 10^9 cases.
    Inverted lists of such neighbours bring together the sets that may be alike.
 3. Each list has a hub, the member that shares most with others (the original that others
-   were edited from). Members are estimated against the hub on the sketch of the union.
+   were edited from). Members are estimated against the hub on the sketch of the union. Those
+   that aren't alike it become hubs in turn, until every member has been compared.
 4. Exact likeness on full sets confirms links to the hub. Only what isn't linked to it is
    compared with the rest, so a large group of copies costs one comparison each.
 5. Linked sets join into components by passing on the smallest id.
@@ -92,7 +93,28 @@ def hub_pairs(sets: DataFrame) -> DataFrame:
     union = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, RETAINED)
     both = F.size(F.array_intersect(F.array_intersect(union, "sketch"), "other"))
     alike = both >= LEAST_ESTIMATE * F.size(union)
-    return pairs.join(sets, "doc_id").join(of_hub, "hub").where(alike).select("hub", "doc_id")
+    judged = pairs.join(sets, "doc_id").join(of_hub, "hub").select("hub", "doc_id", "sketch", alike.alias("alike"))
+    judged = materialize(judged, "near_duplicates")
+    return judged.where("alike").select("hub", "doc_id").union(further_pairs(judged)).distinct()
+
+
+def further_pairs(judged: DataFrame) -> DataFrame:
+    """``hub`` and ``doc_id`` of sets that look alike, where the new hub is a member that wasn't
+    alike the hub of its group, and the other any member of that group."""
+    sizes = judged.groupBy("hub").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.count_if(~F.col("alike")) / BLOCK).cast("int").alias("parts"),
+        F.count("*").alias("members"),
+    )
+    groups = judged.join(sizes.where("parts > 0 and members > 1"), "hub")
+    part, block = (F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int") for n in ("parts", "blocks"))
+    every_part, every_block = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("parts", "blocks"))
+    columns = ["hub", "part", "block", "doc_id", "sketch"]
+    rest = groups.where("not alike").withColumn("part", part).withColumn("block", every_block).select(columns)
+    rest = rest.toDF(*columns)  # columns of its own, as both sides come from one table
+    members = groups.withColumn("block", block).withColumn("part", every_part).select(columns)
+    cells = rest.groupBy("hub", "part", "block").cogroup(members.groupBy("hub", "part", "block"))
+    return cells.applyInPandas(hubs_in_turn, "hub long, doc_id long")
 
 
 class SetIndex:
@@ -104,15 +126,44 @@ class SetIndex:
         order = np.argsort(values, kind="stable")
         self.values, self.owners = values[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
 
-    def alike(self, one: np.ndarray) -> np.ndarray:
-        """Which sets have a Jaccard likeness of at least 0.8 with ``one``."""
+    def shared(self, one: np.ndarray) -> np.ndarray:
+        """How many values each set has in common with ``one``."""
         start = np.searchsorted(self.values, one, "left")
         count = np.searchsorted(self.values, one, "right") - start
         hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        both = np.bincount(self.owners[hits], minlength=len(self.sizes))
+        return np.bincount(self.owners[hits], minlength=len(self.sizes))
+
+    def alike(self, one: np.ndarray) -> np.ndarray:
+        """Which sets have a Jaccard likeness of at least 0.8 with ``one``."""
+        both = self.shared(one)
         return 100 * both >= 80 * (self.sizes + len(one) - both)
 
 
+def estimates(one: np.ndarray, sketches: list[np.ndarray], index: SetIndex) -> np.ndarray:
+    """Estimated likeness of a sketch with each of those indexed; 0 if below LEAST_ESTIMATE."""
+    found = np.zeros(len(sketches))
+    for i in np.flatnonzero(index.shared(one) >= LEAST_ESTIMATE * np.maximum(index.sizes, len(one))):
+        values, times = np.unique(np.concatenate([one, sketches[i]]), return_counts=True)
+        found[i] = (times[:RETAINED] == 2).mean()
+    return np.where(found >= LEAST_ESTIMATE, found, 0)
+
+
+def hubs_in_turn(rest: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Members that look alike each of ``rest``. One of ``rest`` that is a near duplicate of a
+    hub before it is left to that hub, so that a large group of copies has few hubs."""
+    pairs = []
+    if len(rest) and len(members):
+        rest = rest.sort_values("doc_id")
+        asked, others = list(rest["sketch"]), list(members["sketch"])
+        among, index = SetIndex(asked), SetIndex(others)
+        ids, left = members["doc_id"].to_numpy(), np.ones(len(asked), bool)
+        for i, hub in enumerate(rest["doc_id"]):
+            if left[i]:
+                left &= estimates(asked[i], asked, among) < 0.8
+                pairs += [(hub, other) for other in ids[estimates(asked[i], others, index) > 0] if other != hub]
+    return pd.DataFrame(pairs, columns=["hub", "doc_id"]).astype("int64")
+
+
 def compare_with_hub(cell: pd.DataFrame) -> pd.DataFrame:
     """Links within a block of a hub's members, as few as connect them. In a group of several
     blocks, members not linked to the hub come out with a null ``other``."""

@@ -41,6 +41,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert group(docs.limit(0)).count() == 0
 
 
+def test_sets_alike_each_other_but_not_their_hubs_are_paired(spark):
+    sets = [(1, [*range(1, 33)]), (2, [*range(1, 32), 33])]
+    for hub, start in enumerate((1, 11, 21), 10):  # each shares a third of both, and much with forty others
+        own = [*range(1000 * hub, 1000 * hub + 21)]
+        sets += [(hub, [*range(start, start + 11), *own])] + [(100 * hub + i, own) for i in range(40)]
+    found = near_duplicates.hub_pairs(spark.createDataFrame(sets, "doc_id long, sketch array<long>")).collect()
+    assert {(r.hub, r.doc_id) for r in found} & {(1, 2), (2, 1)}
+
+
 def test_boilerplate_is_a_share_of_a_sites_pages(spark):
     rows = [(i, "big", f"menu\nown {i}\n\n menu " if i < 10 else f"own {i}\nrare") for i in range(60)]
     rows += [(100 + i, None, f"menu\ntext {i}") for i in range(4)]  # too few pages to judge, and no site
