@@ -37,7 +37,8 @@ NOTICES = [
 ]
 NOTICE_SHARE = 0.8
 SHIFT = 2  # words by which neighbouring diagonals of one copy may differ
-GAP = 8  # words that a copy may miss in a row
+# These notices differ from others by a word or two, so their licence's name must occur in full.
+NAMES = {"cc-by": "by 4", "cc-by-sa": "by sa 4", "cc-by-nc": "by nc 4"}
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -51,11 +52,14 @@ def template_pairs(spark: SparkSession, phrases: list[tuple[str, str]], notices:
     """All word pairs of the licence texts with their places."""
     rows = []
     for number, (text, label) in enumerate([*phrases, *notices]):
-        words = text.split()
+        words, name = text.split(), "" if number < len(phrases) else NAMES.get(label, "")
         for place, (word, following) in enumerate(zip(words, words[1:], strict=False)):
-            rows.append((number, label, number < len(phrases), len(words) - 1, place, word, following))
+            named = f" {word} {following} " in f" {name} "
+            rows.append((number, label, number < len(phrases), len(words) - 1, name.count(" "), place, named, word, following))
     table = spark.createDataFrame(
-        rows, "template int, label string, phrase boolean, pairs int, place int, word string, following string"
+        rows,
+        "template int, label string, phrase boolean, pairs int, names int, place int, named boolean,"
+        " word string, following string",
     )
     return table.withColumn("key", F.xxhash64("word", "following"))
 
@@ -73,28 +77,25 @@ def licence_spans(
     )
     known = F.broadcast(template_pairs(docs.sparkSession, phrases, notices))  # a few hundred rows
     hits = pairs.join(known, "key").where("one = word and two = following")  # no hit by a chance equal hash
-    diagonals = hits.groupBy("doc_id", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
-    )
-    exact = diagonals.where("phrase and votes = pairs").selectExpr(
-        "doc_id", "label", "phrase", "first first_word", "last + 1 last_word", "1D share"
-    )
-    order = Window.partitionBy("doc_id", "template").orderBy("first", "diagonal")
-    apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > SHIFT) | (
-        F.col("first") - F.lag("last").over(order) > GAP
-    )
+    order = Window.partitionBy("doc_id", "template").orderBy("diagonal", "at")
+    shift = F.when(F.col("phrase"), 0).otherwise(SHIFT)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > shift, F.lit(True))
     copies = (
-        diagonals.where("not phrase and votes > 1")
-        .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+        hits.withColumn("diagonal", F.col("at") - F.col("place"))
+        .withColumn("apart", apart.cast("int"))
         .withColumn("copy", F.sum("apart").over(order))
-        .groupBy("doc_id", "template", "label", "phrase", "pairs", "copy")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-    return exact.union(
-        copies.where(F.col("votes") >= NOTICE_SHARE * F.col("pairs")).selectExpr(
-            "doc_id", "label", "phrase", "first first_word", "last + 1 last_word", "least(votes / pairs, 1D) share"
+        .groupBy("doc_id", "template", "label", "phrase", "pairs", "names", "copy")
+        .agg(
+            F.size(F.collect_set("place")).alias("votes"),  # a pair that occurs again adds nothing
+            F.size(F.collect_set(F.when(F.col("named"), F.col("place")))).alias("named"),
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
         )
     )
+    least = F.when(F.col("phrase"), F.col("pairs")).otherwise(NOTICE_SHARE * F.col("pairs"))
+    return copies.where((F.col("votes") >= least) & (F.col("named") == F.col("names"))).selectExpr(
+        "doc_id", "label", "phrase", "first first_word", "last + 1 last_word", "votes / pairs share"
+    )
 
 
 def document_licences(spark: SparkSession, table_dir: str) -> DataFrame:

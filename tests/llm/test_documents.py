@@ -109,3 +109,11 @@ def test_notice_with_changed_words_is_found(spark):
     docs = spark.createDataFrame([(1, "x y " + notice), (2, "use in source"), (3, None), (4, "MIT license MIT License")], SCHEMA)
     got = sorted((r.doc_id, r.label, r.first_word) for r in licence_spans(docs).collect())
     assert got == [(1, "bsd", 2), (4, "mit", 0), (4, "mit", 2)]
+
+
+def test_short_notices_with_a_word_more_are_found(spark):
+    texts = ["Licensed under the CC BY 4.0", "Licensed under the CC BY-SA 4.0", "licensed under the CC BY-NC 4.0."]
+    texts += ["Licensed under CC BY-SA 4.0", "Licensed under CC BY-ND 4.0", "cc by 4.0 4.0 4.0 4.0", "under cc 4.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = sorted((r.doc_id, r.label) for r in licence_spans(docs).collect())
+    assert got == [(0, "cc-by"), (1, "cc-by-sa"), (2, "cc-by-nc"), (3, "cc-by-sa")]
