@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters or digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# White space of all scripts: no-break and ideographic spaces too.
+WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 
 def squeeze_whitespace(text: Column) -> Column:
     """Trim and turn every run of white space into one space."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    return F.trim(F.regexp_replace(text, WHITE_SPACE, " "))
 
 
 def tokens(text: Column) -> Column:

@@ -7,13 +7,21 @@ become counted checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.reviews import normalised, valid_review
+from riskloom.sources.keyed_table import KeyedTable
 
 CONTENT = ("bank_id", "review_text", "rating", "review_date", "source")
 STORE_COLUMNS = ("review_id", *CONTENT, "created_at", "updated_at")
+# A version's columns, in the order in which they decide between rows of one run.
+VERSION = ("scraped_at", "thumbs_up", "review_text", "rating", "review_date", "bank_id", "source")
+STORE_SCHEMA = (
+    "review_id string, bank_id long, review_text string, rating int, review_date date, source string,"
+    " created_at timestamp, updated_at timestamp, versions array<struct<scraped_at: timestamp, thumbs_up: long,"
+    " review_text: string, rating: int, review_date: date, bank_id: long, source: string>>"
+)
 
 
 def incoming_rows(raw: DataFrame) -> DataFrame:
@@ -21,39 +29,104 @@ def incoming_rows(raw: DataFrame) -> DataFrame:
     return normalised(raw).where(valid_review())
 
 
+def _content(version: Column) -> Column:
+    return F.struct(*[version[c] for c in CONTENT])
+
+
+def review_versions(incoming: DataFrame) -> DataFrame:
+    """``review_id`` and ``versions``, its rows in order of their scrape runs.
+
+    Of rows that one run delivered for a review, one counts: that with the most helpful votes,
+    then the larger text and so on through VERSION. Copies collapse before the shuffle, and a
+    review has no more versions than there are runs.
+    """
+    version = F.struct(*VERSION)
+    one_per_run = incoming.groupBy("review_id", "scraped_at").agg(F.max(version).alias("version"))
+    return one_per_run.groupBy("review_id").agg(F.sort_array(F.collect_list("version")).alias("versions"))
+
+
+def store_rows(reviews: DataFrame) -> DataFrame:
+    """Store columns and ``versions`` of reviews (review_id, versions).
+
+    Content comes from the last version; created_at is the first sighting; updated_at the first
+    sighting after the last change.
+    """
+    last = F.element_at("versions", -1)
+    older = F.filter("versions", lambda v: ~_content(v).eqNullSafe(_content(last)))
+    changed = F.get(older, F.size(older) - 1)["scraped_at"]
+    settled = F.filter("versions", lambda v: F.col("changed").isNull() | (v["scraped_at"] > F.col("changed")))
+    return reviews.withColumn("changed", changed).select(
+        "review_id",
+        *[last[c].alias(c) for c in CONTENT],
+        F.get("versions", F.lit(0))["scraped_at"].alias("created_at"),
+        F.get(settled, F.lit(0))["scraped_at"].alias("updated_at"),
+        "versions",
+    )
+
+
 def upsert_reviews(incoming: DataFrame) -> DataFrame:
-    """Store rows from normalised incoming rows (all runs so far).
+    """Store rows from normalised incoming rows (all runs so far). Replaying a run changes
+    nothing, and neither does the order of arrival."""
+    return store_rows(review_versions(incoming)).select(*STORE_COLUMNS)
+
+
+def review_table(path: str) -> KeyedTable:
+    """The review store that is kept between loads. It holds the versions of each review, so
+    that a row of any run, also one that comes late, finds its place among them."""
+    return KeyedTable(path, "review_id", STORE_SCHEMA)
+
+
+def merge_reviews(table: KeyedTable, raw: DataFrame, load: int) -> None:
+    """Merge feed rows into the stored reviews. Only stored reviews that occur among the rows
+    are read and written again."""
+    incoming = incoming_rows(raw)
+    stored = table.current(raw.sparkSession, incoming.select("review_id"), before=load)
+    known = stored.select("review_id", F.inline("versions"))
+    table.write(store_rows(review_versions(incoming.select(*known.columns).unionByName(known))), load)
 
-    Content comes from the latest row (scraped_at, then thumbs_up, then text);
-    created_at is the first sighting; updated_at the first sighting of the final
-    content after its last change. Replaying a run changes nothing.
+
+def load_report(table: KeyedTable, raw: DataFrame, since: Column) -> DataFrame:
+    """What became of each review among the feed rows ``raw``, all scraped at ``since`` or later
+    and merged into ``table``: (review_id, action, created_at, updated_at).
+
+    ``rejected``: no row passed the rules; ``inserted``: not seen before ``since``; ``updated``:
+    its content changed; ``unchanged``: it did not. It is read from the store alone, so a
+    repeated load reports the same.
     """
-    order = F.struct(F.col("scraped_at"), F.col("thumbs_up"), F.col("review_text"))
-    content = F.struct(*[F.col(c) for c in CONTENT])
-    # Re-delivered copies collapse map-side first, so a review delivered very many
-    # times never reaches the per-review join as one oversized group.
-    rows = incoming.select("review_id", order.alias("_o"), content.alias("_c"), "scraped_at").distinct()
-    final = rows.groupBy("review_id").agg(
-        F.max(F.struct(F.col("_o"), F.col("_c"))).alias("_last"),
-        F.min("scraped_at").alias("created_at"),
-    ).select("review_id", F.col("_last._c").alias("_final"), "created_at")
-    flagged = rows.join(final, "review_id").withColumn("_changed", ~F.col("_c").eqNullSafe(F.col("_final")))
-    last_change = flagged.groupBy("review_id").agg(
-        F.max(F.when(F.col("_changed"), F.col("_o"))).alias("_last_change")
+    valid = F.coalesce(valid_review(), F.lit(False))
+    seen = normalised(raw).groupBy("review_id").agg(F.max(valid).alias("valid"))
+    stored = table.current(raw.sparkSession, seen).select("review_id", "created_at", "updated_at")
+    action = (
+        F.when(~F.col("valid"), "rejected")
+        .when(F.col("created_at") >= since, "inserted")
+        .when(F.col("updated_at") >= since, "updated")
+        .otherwise("unchanged")
+    )
+    return seen.join(stored, "review_id", "left").select("review_id", action.alias("action"), "created_at", "updated_at")
+
+
+def version_history(reviews: DataFrame) -> DataFrame:
+    """Each content that reviews (review_id, versions) ever had, with the time it held."""
+    first = F.filter(
+        "versions", lambda v, i: (i == 0) | ~_content(v).eqNullSafe(_content(F.get("versions", i - 1)))
     )
-    settled = (
-        flagged.join(last_change, "review_id")
-        .where(F.col("_last_change").isNull() | (F.col("_o") > F.col("_last_change")))
-        .groupBy("review_id")
-        .agg(F.min("scraped_at").alias("updated_at"))
+    numbered = reviews.select("review_id", first.alias("starts")).select(
+        "review_id", "starts", F.posexplode("starts").alias("at", "version")
     )
-    return final.join(settled, "review_id").select(
-        "review_id", *[F.col(f"_final.{c}").alias(c) for c in CONTENT], "created_at", "updated_at"
+    before, after = F.get("starts", F.col("at") - 1), F.get("starts", F.col("at") + 1)
+    return numbered.select(
+        "review_id",
+        (F.col("at") + 1).alias("version"),
+        *[F.col("version")[c].alias(c) for c in CONTENT],
+        F.col("version")["scraped_at"].alias("valid_from"),
+        after["scraped_at"].alias("valid_to"),
+        (F.col("version")["rating"] - before["rating"]).alias("rating_change"),
     )
 
 
 def integrity_checks(reviews: DataFrame, banks: DataFrame) -> DataFrame:
-    """The seven constraint checks as (check_name, violations, failed)."""
+    """The seven constraint checks as (check_name, violations, failed). Names and app ids must
+    be unique where they are given: several nulls are no repeats."""
     per_id = reviews.groupBy("review_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct("bank_id", "review_text", "rating", "review_date")).alias("_mx"),
@@ -65,8 +138,8 @@ def integrity_checks(reviews: DataFrame, banks: DataFrame) -> DataFrame:
     )
     b = banks.agg(
         (F.count(F.lit(1)) - F.count_distinct("bank_id")).alias("bank_id_repeats"),
-        (F.count(F.lit(1)) - F.count_distinct("bank_name")).alias("bank_name_repeats"),
-        (F.count(F.lit(1)) - F.count_distinct("app_id")).alias("app_id_repeats"),
+        (F.count("bank_name") - F.count_distinct("bank_name")).alias("bank_name_repeats"),
+        (F.count("app_id") - F.count_distinct("app_id")).alias("app_id_repeats"),
     )
     known = banks.select(F.col("bank_id").cast("bigint").alias("_bid")).distinct()
     unknown = reviews.join(known, reviews["bank_id"].cast("bigint") == known["_bid"], "left_anti").agg(

@@ -167,7 +167,7 @@ WITH latest AS (
     FROM app_reviews) WHERE rn = 1
 ), norm AS (
   SELECT review_id, CAST(bank_id AS BIGINT) AS bank_id,
-    trim(regexp_replace(review_text, '\s+', ' ', 'g')) AS review_text,
+    trim(regexp_replace(review_text, '[\t-\r\x{85}\p{Z}]+', ' ', 'g')) AS review_text,
     CAST(rating AS INTEGER) AS rating,
     CASE WHEN regexp_full_match(review_date, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}Z?)?')
           AND try_strptime(substr(review_date, 1, 10) || ' ' ||

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,9 @@ from riskloom.operators import reviews as rv
 from riskloom.operators import store
 from riskloom.plans.reviews import BANKS, LEXICON, OUTPUTS, REVIEWS
 from riskloom.session import table_path, work_dir
+from riskloom.streaming.ledger import read_if_exists
+
+SINCE = "2024-10-01T00:00:00Z"  # scrape time from which an incremental load takes its rows
 
 
 def _read(spark, table_dir, name) -> DataFrame:
@@ -29,11 +31,29 @@ def review_integrity_checks(spark: SparkSession, table_dir: str) -> DataFrame:
     return store.integrity_checks(_read(spark, table_dir, REVIEWS), _read(spark, table_dir, BANKS))
 
 
-def _read_or_none(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def review_incremental_load(
+    spark: SparkSession, table_dir: str, since: str = SINCE, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the reviews scraped at ``since`` or later into the store that earlier loads left in
+    ``out_dir``, and report what became of each. A new store takes in all earlier rows first."""
+    table = store.review_table(f"{(out_dir or work_dir(spark, 'review_incremental_load')).rstrip('/')}/reviews")
+    feed, start = _read(spark, table_dir, REVIEWS), F.lit(since).cast("timestamp")
+    load = table.next_load(spark)
+    if load == 0:
+        store.merge_reviews(table, feed.where(F.col("scraped_at") < start), load)
+        load += 1
+    new = feed.where(F.col("scraped_at") >= start)
+    store.merge_reviews(table, new, load)
+    return store.load_report(table, new, start)
+
+
+def review_version_history(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each review with the time it held, written as a table, so that past
+    reports can be made again."""
+    out = f"{(out_dir or work_dir(spark, 'review_version_history')).rstrip('/')}/history"
+    versions = store.review_versions(store.incoming_rows(_read(spark, table_dir, REVIEWS)))
+    store.version_history(versions).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def review_store_load(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +67,7 @@ def review_store_load(spark: SparkSession, table_dir: str, out_dir: str | None =
     # The stored banks are read, merged and written to a staging folder first, then
     # moved into place by a second write, so the stored table is never read and
     # overwritten by the same job.
-    banks = store.upsert_banks(_read_or_none(spark, f"{out}/banks"), incoming_banks)
+    banks = store.upsert_banks(read_if_exists(spark, f"{out}/banks"), incoming_banks)
     banks.write.mode("overwrite").parquet(f"{out}/banks_staged")
     spark.read.parquet(f"{out}/banks_staged").write.mode("overwrite").parquet(f"{out}/banks")
     banks = spark.read.parquet(f"{out}/banks")
@@ -80,8 +100,8 @@ WITH per_id AS (
 SELECT 'review_id_repeats' AS check_name, CAST(sum(n - 1) AS BIGINT) AS violations FROM per_id
 UNION ALL SELECT 'review_id_conflicts', count(*) FILTER (WHERE v > 1) FROM per_id
 UNION ALL SELECT 'bank_id_repeats', count(*) - count(DISTINCT bank_id) FROM banks
-UNION ALL SELECT 'bank_name_repeats', count(*) - count(DISTINCT bank_name) FROM banks
-UNION ALL SELECT 'app_id_repeats', count(*) - count(DISTINCT app_id) FROM banks
+UNION ALL SELECT 'bank_name_repeats', count(bank_name) - count(DISTINCT bank_name) FROM banks
+UNION ALL SELECT 'app_id_repeats', count(app_id) - count(DISTINCT app_id) FROM banks
 UNION ALL SELECT 'unknown_bank', count(*) FROM app_reviews WHERE bank_id NOT IN (SELECT bank_id FROM banks)
 UNION ALL SELECT 'bad_rating', count(*) FROM app_reviews WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5
 """
@@ -92,7 +112,7 @@ REVIEW_INTEGRITY_CHECKS_SQL = (
 REVIEW_UPSERT_SQL = r"""
 WITH norm AS (
   SELECT review_id, CAST(bank_id AS BIGINT) AS bank_id,
-    trim(regexp_replace(review_text, '\s+', ' ', 'g')) AS review_text,
+    trim(regexp_replace(review_text, '[\t-\r\x{85}\p{Z}]+', ' ', 'g')) AS review_text,
     CAST(rating AS INTEGER) AS rating,
     CASE WHEN regexp_full_match(review_date, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}Z?)?')
           AND try_strptime(substr(review_date, 1, 10) || ' ' ||
@@ -103,31 +123,27 @@ WITH norm AS (
     scraped_at, thumbs_up
   FROM app_reviews
 ), inc AS (
-  SELECT * FROM norm WHERE review_text IS NOT NULL AND review_text <> '' AND rating BETWEEN 1 AND 5
-    AND review_date IS NOT NULL
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id, scraped_at ORDER BY thumbs_up DESC, review_text DESC,
+      rating DESC, review_date DESC, bank_id DESC, source DESC) AS rn
+    FROM norm WHERE review_text IS NOT NULL AND review_text <> '' AND rating BETWEEN 1 AND 5
+      AND review_date IS NOT NULL)
+  WHERE rn = 1
 ), final AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY scraped_at DESC,
-      thumbs_up DESC, review_text DESC, bank_id DESC, rating DESC, review_date DESC, source DESC) AS rn
-    FROM inc) WHERE rn = 1
+  SELECT * FROM inc QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY scraped_at DESC) = 1
 ), flagged AS (
-  SELECT i.review_id, i.scraped_at, i.thumbs_up, i.review_text,
-    NOT (i.bank_id IS NOT DISTINCT FROM f.bank_id AND i.review_text IS NOT DISTINCT FROM f.review_text
-         AND i.rating IS NOT DISTINCT FROM f.rating AND i.review_date IS NOT DISTINCT FROM f.review_date
-         AND i.source IS NOT DISTINCT FROM f.source) AS changed
+  SELECT i.review_id, i.scraped_at,
+    (i.bank_id, i.review_text, i.rating, i.review_date, i.source)
+      IS DISTINCT FROM (f.bank_id, f.review_text, f.rating, f.review_date, f.source) AS changed
   FROM inc i JOIN final f USING (review_id)
 ), last_change AS (
-  SELECT review_id, max(struct_pack(a := scraped_at, b := thumbs_up, c := review_text))
-         FILTER (WHERE changed) AS lc
+  SELECT review_id, min(scraped_at) AS created_at, max(scraped_at) FILTER (WHERE changed) AS changed_at
   FROM flagged GROUP BY review_id
-), updated AS (
-  SELECT f.review_id, min(f.scraped_at) AS updated_at
-  FROM flagged f JOIN last_change l USING (review_id)
-  WHERE l.lc IS NULL OR struct_pack(a := f.scraped_at, b := f.thumbs_up, c := f.review_text) > l.lc
-  GROUP BY f.review_id
 )
-SELECT f.review_id, f.bank_id, f.review_text, f.rating, f.review_date, f.source,
-  (SELECT min(scraped_at) FROM inc WHERE inc.review_id = f.review_id) AS created_at, u.updated_at
-FROM final f JOIN updated u USING (review_id)
+SELECT f.review_id, f.bank_id, f.review_text, f.rating, f.review_date, f.source, any_value(l.created_at) AS created_at,
+  min(i.scraped_at) FILTER (WHERE l.changed_at IS NULL OR i.scraped_at > l.changed_at) AS updated_at
+FROM final f JOIN last_change l USING (review_id) JOIN inc i USING (review_id)
+GROUP BY ALL
 """
 
 

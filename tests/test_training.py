@@ -132,3 +132,5 @@ def test_training_scoring_and_the_saved_champion(spark, sf0001, monkeypatch):
     assert scored and all(0 <= r.risk_probability <= 1 for r in scored)
     assert scoring.risk_scoring_batch(spark, sf0001).count() == summary.total_rows
     assert streams.risk_scoring_stream(spark, sf0001).count() == len(scored)
+    latest = streams.customer_risk_scores_stream_to_store(spark, sf0001).collect()
+    assert {r.customer_id for r in latest} == {r.customer_id for r in scored} - {None}
