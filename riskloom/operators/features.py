@@ -126,12 +126,13 @@ def derive_time_parts(tx: DataFrame) -> DataFrame:
     )
 
 
-def _with_derived(accepted: DataFrame) -> DataFrame:
+def _with_derived(accepted: DataFrame, keep=()) -> DataFrame:
     """Add the per-row inputs of the aggregation to accepted rows (with event_time)."""
     _, debit = amount_flags(F.col("Amount"))
     parts = time_parts(F.col("event_time"))
     return accepted.select(
         KEY,
+        *keep,
         "Amount",
         "Value",
         "ProductId",
@@ -175,19 +176,20 @@ def _aggregates() -> dict[str, Column]:
     return aggs
 
 
-def customer_aggregate(accepted: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
-    """Group accepted rows by customer and compute the requested feature columns."""
+def customer_aggregate(accepted: DataFrame, columns=FEATURE_COLUMNS, by=()) -> DataFrame:
+    """Group accepted rows by customer, and by the columns ``by``, and compute the requested
+    feature columns."""
     aggs = _aggregates()
     needed = [c for c in columns if c != "active_span_days"]
     if "active_span_days" in columns:
         needed += [c for c in ("first_transaction", "last_transaction") if c not in needed]
-    grouped = _with_derived(accepted).groupBy(KEY).agg(*[aggs[c].alias(c) for c in needed])
+    grouped = _with_derived(accepted, by).groupBy(KEY, *by).agg(*[aggs[c].alias(c) for c in needed])
     if "active_span_days" in columns:
         grouped = grouped.withColumn(
             "active_span_days",
             elapsed_days(F.col("first_transaction"), F.col("last_transaction")),
         )
-    return grouped.select(KEY, *columns)
+    return grouped.select(KEY, *columns, *by)
 
 
 def customer_features(accepted: DataFrame) -> DataFrame:
@@ -203,6 +205,16 @@ def customer_features_as_of(accepted: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
+def customer_features_at(accepted: DataFrame, times: list[str]) -> DataFrame:
+    """Features as of each of ``times`` (ISO text), named in ``as_of``, from one read of the rows.
+
+    A row counts for every time after it. Its copies are added up before the shuffle, which
+    moves one row per customer, time and task.
+    """
+    later = F.filter(F.array(*[parse_utc(F.lit(t)) for t in times]), lambda t: F.col("event_time") < t)
+    return customer_aggregate(accepted.withColumn("as_of", F.explode(later)), FEATURE_COLUMNS, ("as_of",))
+
+
 def approx_distinct_counts(accepted: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Distinct counts per customer from mergeable HLL sketches (bounded error).
 

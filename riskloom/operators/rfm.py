@@ -101,6 +101,24 @@ def with_scaled_rfm(rfm: DataFrame) -> DataFrame:
     return rfm.withColumns(cols).withColumn("rule_high_risk", rule.cast("int"))
 
 
+def rule_labels_at(features: DataFrame) -> DataFrame:
+    """``features`` of several times ``as_of`` with the rule label of each: RFM columns are taken
+    with that time as the snapshot and scaled over its customers alone."""
+    rows = features.withColumns({
+        "recency": F.floor((F.unix_micros("as_of") - F.unix_micros("last_transaction")) / F.lit(86_400_000_000)),
+        "frequency": F.col("transaction_count"),
+        "monetary_value": F.coalesce(F.col("total_transaction_value"), F.lit(0.0)),
+    })
+    means = rows.groupBy("as_of").agg(*[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in RFM])
+    # A z-score has the sign of the distance from the mean, which is all that the rule needs.
+    low = {c: F.col(c).cast("double") - F.col(f"mean_{c}") < 0 for c in RFM}
+    inactive = F.col("recency").cast("double") - F.col("mean_recency") > 0
+    labelled = rows.join(F.broadcast(means), "as_of").withColumn(
+        LABEL, (inactive & low["frequency"] & low["monetary_value"]).cast("int")
+    )
+    return labelled.select(*features.columns, LABEL)
+
+
 def rfm_scale(rfm: DataFrame) -> DataFrame:
     """Scaled RFM columns and rule label of each customer."""
     return with_scaled_rfm(rfm).select(KEY, *SCALED, "rule_high_risk")

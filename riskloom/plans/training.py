@@ -9,6 +9,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,27 +58,33 @@ def modelling_data(
     return ModellingData(train, test, counts.n, counts.n - counts.t, counts.t, float(counts.rate))
 
 
-def _single_fit(spark, table_dir, candidate: tr.Candidate) -> DataFrame:
+LOGISTIC = tr.Candidate("logistic_regression", (("classifier__C", 1.0), ("classifier__class_weight", None)), 0)
+FOREST = tr.Candidate(
+    "random_forest",
+    (("classifier__class_weight", None), ("classifier__max_depth", 8),
+     ("classifier__min_samples_leaf", 1), ("classifier__n_estimators", 200)),
+    0,
+)
+
+
+def fit_single(spark: SparkSession, table_dir: str, candidate: tr.Candidate) -> tuple[ModellingData, PipelineModel]:
+    """The modelling data and one model fitted to its training customers."""
     data = modelling_data(spark, table_dir, folds=False)
-    model = tr.fit_candidate(data.train, candidate, SEED)
+    return data, tr.fit_candidate(data.train, candidate, SEED)
+
+
+def _score_test(data: ModellingData, model: PipelineModel) -> DataFrame:
     return tr.score(model, data.test, "probability").select(rfm.KEY, rfm.LABEL, "probability")
 
 
 def train_logistic_regression(spark: SparkSession, table_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1, no class weights) scored on the test customers."""
-    c = tr.Candidate("logistic_regression", (("classifier__C", 1.0), ("classifier__class_weight", None)), 0)
-    return _single_fit(spark, table_dir, c)
+    return _score_test(*fit_single(spark, table_dir, LOGISTIC))
 
 
 def train_random_forest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Random forest (200 trees, depth 8, leaf >= 1, sqrt features, seed 42) on test customers."""
-    c = tr.Candidate(
-        "random_forest",
-        (("classifier__class_weight", None), ("classifier__max_depth", 8),
-         ("classifier__min_samples_leaf", 1), ("classifier__n_estimators", 200)),
-        0,
-    )
-    return _single_fit(spark, table_dir, c)
+    return _score_test(*fit_single(spark, table_dir, FOREST))
 
 
 @dataclass
