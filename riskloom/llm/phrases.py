@@ -1,14 +1,14 @@
 """Find phrases whose words keep together more often than chance would have it.
 
-Words get ids in order of their frequency, so the pairs that occur most lie in few tiles of the
-table of all id pairs. Well filled tiles are counted in plain arrays addressed by the pair
-itself, all others by sorting. A phrase of three words is a pair of two overlapping frequent
-pairs: frequent pairs get ids by frequency in turn and are counted in the same way, until the
-phrases have their full length. No phrase can be frequent unless all its parts are, so none is
-missed.
-
-Texts are kept as blocks of codes. What a code stands for and how often it occurs are joined by
-Spark, so neither the vocabulary nor the phrases have to fit anywhere at once.
+A block of texts numbers its words in order of their frequency, so the pairs that occur most lie
+in few tiles of the table of all pairs. Well filled tiles are counted in plain arrays addressed by
+the pair itself, all others by sorting. Each part of all pairs, picked by a hash, is then added up
+over the blocks. A phrase of three words is a pair of two overlapping frequent pairs: frequent
+pairs are numbered by frequency in turn and counted in the same way, until the phrases have their
+full length. No phrase can be frequent unless all its parts are, so none is missed.
+
+Neither the vocabulary nor the phrases have to fit anywhere at once: a task sees a block of texts
+with its own words, or one part of the pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +37,11 @@ BUCKETS = 64  # parts of a language that are ranked by themselves before the res
 # In decimals, as these products may pass 64 bits.
 SCORE = "(1000 * cast(a as decimal(17, 0)) * cast(total as decimal(17, 0))) div (cast(l as decimal(19, 0)) * r)"
 
+PARTS = 2 << 20  # pairs whose totals are found in one go
+
 WORD_BLOCKS = "block long, lang string, n_words long, codes binary, keys array<struct<word: string, n: int>>"
-PAIR_BLOCKS = "block long, codes binary, keys array<struct<left: long, right: long, n: int>>"
+UNIT_BLOCKS = "block long, codes binary, units binary"
+PACKED = "part int, block long, pairs binary"
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -80,7 +83,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                     pa.array([block]),
                     pa.array([lang]),
                     pa.array([int(n.sum())]),
-                    pa.array([codes.tobytes()], pa.binary()),
+                    pa.array([packed(codes)], pa.binary()),
                     pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
                 ],
                 ["block", "lang", "n_words", "codes", "keys"],
@@ -122,59 +125,137 @@ def count_pairs(left: np.ndarray, right: np.ndarray, ids: int) -> tuple[np.ndarr
     return np.concatenate([*pairs, cells]), np.concatenate([*counts, n]), place
 
 
-def pair_block(blocks: pa.Table, known: pa.Table) -> pa.Table:
-    """The next block after one whose codes ``known`` gives ids (code, id): codes of
-    neighbouring pairs. Codes without an id, being rare, end a piece."""
-    ids, rank = np.unique(known["id"].to_numpy(), return_inverse=True)
-    keys = pa.array([], pa.struct([("left", pa.int64()), ("right", pa.int64()), ("n", pa.int32())]))
-    block, codes = 0, np.zeros(0, np.int32)
-    if blocks.num_rows:
-        block, codes = blocks["block"][0].as_py(), np.frombuffer(blocks["codes"][0].as_py(), np.int32)
-    if len(ids) and len(codes):
-        place = known["code"].to_numpy()
-        rank_of = np.full(max(codes.max(), place.max()) + 2, -1)  # code -1 finds the last, which stays -1
-        rank_of[place] = rank
-        ranks = without_gaps(rank_of[codes])
-        both = (ranks[:-1] >= 0) & (ranks[1:] >= 0)
-        pairs, n, place = count_pairs(ranks[:-1][both], ranks[1:][both], len(ids))
-        codes = np.full(len(both), -1, np.int32)
-        codes[both] = place
-        columns = [pa.array(ids[pairs // len(ids)]), pa.array(ids[pairs % len(ids)]), pa.array(n.astype(np.int32))]
-        keys = pa.StructArray.from_arrays(columns, ["left", "right", "n"])
-    return pa.table(
-        {
-            "block": pa.array([block]),
-            "codes": pa.array([without_gaps(codes).tobytes() if len(keys) else b""], pa.binary()),
-            "keys": pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
-        }
-    )
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, after their count. Bytes of equal weight lie together,
+    as the high ones hardly differ."""
+    planes = np.ascontiguousarray(numbers, "<i8").view("u1").reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), "u1")
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
+
+
+def unit_block(block: int, place: np.ndarray, units: np.ndarray, n: np.ndarray) -> pa.Table:
+    """A block whose codes are places in ``units`` (-1 for none), which are put in order of how
+    often they occur in all texts (``n``)."""
+    order = np.lexsort((units, -n))
+    rank = np.full(len(units) + 1, -1)  # place -1 finds the last, which stays -1
+    rank[order] = np.arange(len(units))
+    columns = [pa.array([block]), pa.array([packed(without_gaps(rank[place]))]), pa.array([packed(units[order])])]
+    return pa.table(columns, ["block", "codes", "units"])
+
 
+def word_units(blocks: pa.Table, known: pa.Table) -> pa.Table:
+    """The block of a text whose frequent words are ``known`` (code, unit, n)."""
+    codes, of = unpacked(blocks["codes"][0].as_py()), known["code"].to_numpy()
+    place = np.full(max(codes.max(initial=0), of.max(initial=0)) + 2, -1)
+    place[of] = np.arange(len(of))
+    return unit_block(blocks["block"][0].as_py(), place[codes], known["unit"].to_numpy(), known["n"].to_numpy())
 
-def _ranked(phrases: DataFrame) -> DataFrame:
-    """``phrases`` with an ``id`` that rises from the most frequent to the rarest."""
-    return materialize(phrases.orderBy(F.desc("n"), "lang", "phrase").withColumn("id", F.monotonically_increasing_id()), "phrases")
 
+def neighbours(codes: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a code and the next one both are units, and their pair as one number."""
+    both = (codes[:-1] >= 0) & (codes[1:] >= 0)
+    return both, codes[:-1][both] * units + codes[1:][both]
 
-def frequent_phrases(blocks: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+
+def pair_units(blocks: pa.Table, known: pa.Table) -> pa.Table:
+    """The block after one whose frequent pairs are ``known`` (left, right, unit, n)."""
+    codes, units = unpacked(blocks["codes"][0].as_py()), unpacked(blocks["units"][0].as_py())
+    both, pairs = neighbours(codes, len(units))
+    place = np.full(len(both), -1)
+    if known.num_rows:
+        order = np.argsort(units)
+        left, right = (order[np.searchsorted(units, known[side].to_numpy(), sorter=order)] for side in ("left", "right"))
+        wanted = left * len(units) + right
+        order = np.argsort(wanted)
+        at = order[np.minimum(np.searchsorted(wanted, pairs, sorter=order), len(order) - 1)]
+        place[both] = np.where(wanted[at] == pairs, at, -1)
+    return unit_block(blocks["block"][0].as_py(), place, known["unit"].to_numpy(), known["n"].to_numpy())
+
+
+def packed_pairs(blocks: DataFrame, parts: int) -> DataFrame:
+    """The distinct pairs of neighbouring units of each block and their counts, dealt over
+    ``parts`` by a hash of the pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes, units = unpacked(row["codes"]), unpacked(row["units"])
+                _, pairs = neighbours(codes, len(units))
+                if not len(pairs):
+                    continue
+                pairs, n, _ = count_pairs(pairs // len(units), pairs % len(units), len(units))
+                left, right = units[pairs // len(units)], units[pairs % len(units)]
+                mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ right.astype(np.uint64)
+                part = (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.int64) % parts
+                order = np.lexsort((right, left, part))
+                part, left, right, n = part[order], left[order], right[order], n[order]
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                rows = [
+                    {
+                        "part": int(part[a]),
+                        "block": row["block"],
+                        "pairs": packed(np.concatenate([np.diff(left[a:b], prepend=0), right[a:b], n[a:b]])),
+                    }
+                    for a, b in zip(starts, [*starts[1:], len(part)], strict=True)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("block", pa.int64()), ("pairs", pa.binary())]))
+
+    return blocks.select("block", "codes", "units").mapInArrow(run, PACKED)
+
+
+def frequent_pairs(packed_rows: DataFrame, least: int) -> DataFrame:
+    """Pairs with ``least`` occurrences in all blocks, once for each block that has them:
+    ``first`` marks one row of each pair, ``unit`` is its number and ``n`` its occurrences."""
+
+    def total(rows: pa.Table) -> pa.Table:
+        lists = [unpacked(pairs).reshape(3, -1) for pairs in rows["pairs"].to_pylist()]
+        blocks = np.repeat(rows["block"].to_numpy(), [pairs.shape[1] for pairs in lists])
+        left, right, n = (np.concatenate([side(pairs) for pairs in lists]) for side in (lambda p: p[0].cumsum(), lambda p: p[1], lambda p: p[2]))
+        rights, place = np.unique(right, return_inverse=True)
+        place += np.unique(left, return_inverse=True)[1] * len(rights)
+        _, first, place = np.unique(place, return_index=True, return_inverse=True)
+        totals = np.zeros(len(first), np.int64)
+        np.add.at(totals, place, n)
+        kept = np.flatnonzero(totals[place] >= least)
+        unit = (int(rows["part"][0].as_py()) << 32) + place[kept]
+        columns = [blocks[kept], left[kept], right[kept], unit, totals[place[kept]], first[place[kept]] == kept]
+        return pa.table([pa.array(c) for c in columns], ["block", "left", "right", "unit", "n", "first"])
+
+    schema = "block long, left long, right long, unit long, n long, first boolean"
+    return packed_rows.groupBy("part").applyInArrow(total, schema)
+
+
+def frequent_phrases(blocks: DataFrame, words: int, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """All phrases of up to ``longest`` words with at least ``least`` occurrences in written
-    ``blocks`` of words: ``lang``, ``phrase`` (words joined by a space), ``size`` and ``n``."""
+    ``blocks`` of so many ``words``: ``lang``, ``phrase`` (words joined by a space), ``size``
+    and ``n``."""
+    word = Window.partitionBy("lang", "word")
     keys = blocks.select("block", "lang", F.posexplode("keys").alias("code", "key")).select("block", "lang", "code", "key.*")
-    often = keys.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = _ranked(often.select("lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n"))
-    known = keys.join(found.select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"])
+    keys = keys.withColumn("row", F.monotonically_increasing_id())
+    known = keys.withColumns({"total": F.sum("n").over(word), "unit": F.min("row").over(word)}).where(F.col("total") >= least)
+    known = materialize(
+        known.select("block", "code", "unit", F.col("total").alias("n"), "lang", F.expr("if(row = unit, word, null)").alias("word")),
+        "phrases",
+    )
+    found = known.where("word is not null").select("unit", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n")
     levels = [found.select("lang", "phrase", F.lit(1).alias("size"), "n")]
+    following, columns = word_units, ["code", "unit", "n"]
     for size in range(2, longest + 1):
-        named = known.select(F.col("block").alias("of_block"), "code", "id").groupBy("of_block")
-        cells = blocks.select("block", "codes").groupBy("block").cogroup(named)
-        blocks = materialize(cells.applyInArrow(pair_block, PAIR_BLOCKS), "phrases")
-        keys = blocks.select("block", F.posexplode("keys").alias("code", "key")).select("block", "code", "key.*")
-        often = keys.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        first = found.select(F.col("id").alias("left"), "lang", "phrase")
-        second = found.select(F.col("id").alias("right"), "last")
+        named = known.select(F.col("block").alias("of_block"), *columns).groupBy("of_block")
+        blocks = materialize(blocks.drop("keys").groupBy("block").cogroup(named).applyInArrow(following, UNIT_BLOCKS), "phrases")
+        known = materialize(frequent_pairs(packed_pairs(blocks, words // PARTS + 1), least), "phrases")
+        first = found.select(F.col("unit").alias("left"), "lang", "phrase")
+        second = found.select(F.col("unit").alias("right"), "last")
         phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
-        found = _ranked(often.join(first, "left").join(second, "right").select("lang", phrase, "last", "n", "left", "right"))
-        known = keys.join(found.select("left", "right", "id"), ["left", "right"])
+        pairs = known.where("first").select("unit", "left", "right", "n").join(first, "left").join(second, "right")
+        found = materialize(pairs.select("unit", "lang", phrase, "last", "n"), "phrases")
         levels.append(found.select("lang", "phrase", F.lit(size).alias("size"), "n"))
+        following, columns = pair_units, ["left", "right", "unit", "n"]
     every = levels[0]
     for level in levels[1:]:
         every = every.unionByName(level)
@@ -200,7 +281,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, co
     """
     blocks = materialize(word_blocks(docs), "phrases")
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("total"))
-    every = frequent_phrases(blocks, longest, least)
+    words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    every = frequent_phrases(blocks, words, longest, least)
     phrases = every.where("size > 1").withColumn("words", F.split("phrase", " "))
     # A phrase in a longer one also lies in one that is longer by a word and at least as frequent.
     inner = phrases.where("size > 2").select(
