@@ -42,6 +42,7 @@ PARTS = 2 << 20  # pairs whose totals are found in one go
 WORD_BLOCKS = "block long, lang string, n_words long, codes binary, keys array<struct<word: string, n: int>>"
 UNIT_BLOCKS = "block long, codes binary, units binary"
 PACKED = "part int, block long, pairs binary"
+PAIR = ("left", "right", "unit", "n", "first")  # a frequent pair; ``first`` is 1 in one of its blocks
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -163,18 +164,20 @@ def neighbours(codes: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_units(blocks: pa.Table, known: pa.Table) -> pa.Table:
-    """The block after one whose frequent pairs are ``known`` (left, right, unit, n)."""
+    """The block after one whose frequent pairs lie in ``known`` (pairs)."""
     codes, units = unpacked(blocks["codes"][0].as_py()), unpacked(blocks["units"][0].as_py())
+    lists = [unpacked(pairs).reshape(len(PAIR), -1) for pairs in known["pairs"].to_pylist()]
+    found = dict(zip(PAIR, np.concatenate(lists, axis=1) if lists else np.zeros((len(PAIR), 0), np.int64), strict=True))
     both, pairs = neighbours(codes, len(units))
     place = np.full(len(both), -1)
-    if known.num_rows:
+    if lists:
         order = np.argsort(units)
-        left, right = (order[np.searchsorted(units, known[side].to_numpy(), sorter=order)] for side in ("left", "right"))
+        left, right = (order[np.searchsorted(units, found[side], sorter=order)] for side in ("left", "right"))
         wanted = left * len(units) + right
         order = np.argsort(wanted)
         at = order[np.minimum(np.searchsorted(wanted, pairs, sorter=order), len(order) - 1)]
         place[both] = np.where(wanted[at] == pairs, at, -1)
-    return unit_block(blocks["block"][0].as_py(), place, known["unit"].to_numpy(), known["n"].to_numpy())
+    return unit_block(blocks["block"][0].as_py(), place, found["unit"], found["n"])
 
 
 def packed_pairs(blocks: DataFrame, parts: int) -> DataFrame:
@@ -209,13 +212,13 @@ def packed_pairs(blocks: DataFrame, parts: int) -> DataFrame:
 
 
 def frequent_pairs(packed_rows: DataFrame, least: int) -> DataFrame:
-    """Pairs with ``least`` occurrences in all blocks, once for each block that has them:
-    ``first`` marks one row of each pair, ``unit`` is its number and ``n`` its occurrences."""
+    """For each block and part of the pairs, those with ``least`` occurrences in all blocks."""
 
     def total(rows: pa.Table) -> pa.Table:
         lists = [unpacked(pairs).reshape(3, -1) for pairs in rows["pairs"].to_pylist()]
-        blocks = np.repeat(rows["block"].to_numpy(), [pairs.shape[1] for pairs in lists])
-        left, right, n = (np.concatenate([side(pairs) for pairs in lists]) for side in (lambda p: p[0].cumsum(), lambda p: p[1], lambda p: p[2]))
+        ends = np.cumsum([pairs.shape[1] for pairs in lists])
+        left = np.concatenate([pairs[0].cumsum() for pairs in lists])
+        right, n = np.concatenate([pairs[1:] for pairs in lists], axis=1)
         rights, place = np.unique(right, return_inverse=True)
         place += np.unique(left, return_inverse=True)[1] * len(rights)
         _, first, place = np.unique(place, return_index=True, return_inverse=True)
@@ -223,11 +226,24 @@ def frequent_pairs(packed_rows: DataFrame, least: int) -> DataFrame:
         np.add.at(totals, place, n)
         kept = np.flatnonzero(totals[place] >= least)
         unit = (int(rows["part"][0].as_py()) << 32) + place[kept]
-        columns = [blocks[kept], left[kept], right[kept], unit, totals[place[kept]], first[place[kept]] == kept]
-        return pa.table([pa.array(c) for c in columns], ["block", "left", "right", "unit", "n", "first"])
+        pairs = np.stack([left[kept], right[kept], unit, totals[place[kept]], first[place[kept]] == kept])
+        ends = np.searchsorted(kept, ends)  # of each block among the kept pairs
+        found = [packed(pairs[:, a:b].ravel()) if b > a else None for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return pa.table([rows["block"], pa.array(found, pa.binary())], ["block", "pairs"])
 
-    schema = "block long, left long, right long, unit long, n long, first boolean"
-    return packed_rows.groupBy("part").applyInArrow(total, schema)
+    return packed_rows.groupBy("part").applyInArrow(total, "block long, pairs binary").where("pairs is not null")
+
+
+def distinct_pairs(known: DataFrame) -> DataFrame:
+    """Each of the pairs that ``frequent_pairs`` found, once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs in batch.column(0).to_pylist():
+                *columns, first = unpacked(pairs).reshape(len(PAIR), -1)
+                yield pa.RecordBatch.from_arrays([pa.array(c[first == 1]) for c in columns], list(PAIR[:-1]))
+
+    return known.select("pairs").mapInArrow(run, "left long, right long, unit long, n long")
 
 
 def frequent_phrases(blocks: DataFrame, words: int, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -252,10 +268,10 @@ def frequent_phrases(blocks: DataFrame, words: int, longest: int = LONGEST, leas
         first = found.select(F.col("unit").alias("left"), "lang", "phrase")
         second = found.select(F.col("unit").alias("right"), "last")
         phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
-        pairs = known.where("first").select("unit", "left", "right", "n").join(first, "left").join(second, "right")
+        pairs = distinct_pairs(known).join(first, "left").join(second, "right")
         found = materialize(pairs.select("unit", "lang", phrase, "last", "n"), "phrases")
         levels.append(found.select("lang", "phrase", F.lit(size).alias("size"), "n"))
-        following, columns = pair_units, ["left", "right", "unit", "n"]
+        following, columns = pair_units, ["pairs"]
     every = levels[0]
     for level in levels[1:]:
         every = every.unionByName(level)
