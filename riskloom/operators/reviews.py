@@ -9,8 +9,9 @@ assigning themes needs no explode, join or shuffle.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +44,11 @@ def normalise_source(source: Column) -> Column:
 _REVIEW_CONTENT = ("bank_id", "rating", "review_date", "source")
 
 
-def latest_per_review(raw: DataFrame) -> DataFrame:
+def latest_per_review(raw: DataFrame, keep=()) -> DataFrame:
     """The row of each review_id with the latest scraped_at (ties: more thumbs up,
     then the larger text by code points); only the columns the cleaned table keeps
-    are carried, so the scan reads no others."""
-    rest = [c for c in _REVIEW_CONTENT if c in raw.columns]
+    and those in ``keep`` are carried, so the scan reads no others."""
+    rest = [c for c in (*_REVIEW_CONTENT, *keep) if c in raw.columns]
     order = F.struct(
         F.col("scraped_at").alias("scraped_at"),
         F.col("thumbs_up").alias("thumbs_up"),
@@ -57,7 +58,7 @@ def latest_per_review(raw: DataFrame) -> DataFrame:
     return raw.groupBy("review_id").agg(F.max(order).alias("_r")).select("review_id", "_r.*")
 
 
-def normalised(rows: DataFrame) -> DataFrame:
+def normalised(rows: DataFrame, keep=()) -> DataFrame:
     return rows.select(
         "review_id",
         F.col("bank_id").cast("bigint").alias("bank_id"),
@@ -67,6 +68,7 @@ def normalised(rows: DataFrame) -> DataFrame:
         normalise_source(F.col("source")).alias("source"),
         "scraped_at",
         "thumbs_up",
+        *keep,
     )
 
 
@@ -79,10 +81,11 @@ def valid_review() -> Column:
     )
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
-    """One current, normalised row per review; dropped when that row is unusable."""
-    out = normalised(latest_per_review(raw)).where(valid_review())
-    return out.select("review_id", "bank_id", "review_text", "rating", "review_date", "source", "scraped_at")
+def clean_reviews(raw: DataFrame, keep=()) -> DataFrame:
+    """One current, normalised row per review, with the columns ``keep`` as they are; dropped
+    when that row is unusable."""
+    out = normalised(latest_per_review(raw, keep), keep).where(valid_review())
+    return out.select("review_id", "bank_id", "review_text", "rating", "review_date", "source", "scraped_at", *keep)
 
 
 # --- sentiment ----------------------------------------------------------------------
@@ -100,20 +103,23 @@ def latest_model_output(outputs: DataFrame) -> DataFrame:
     return outputs.groupBy("review_id").agg(F.max(order).alias("_r")).select("review_id", "_r.*")
 
 
-def label_sentiment(outputs: DataFrame, neutral_below: float = NEUTRAL_BELOW) -> DataFrame:
-    """Three-way label and signed polarity from the binary model output."""
-    latest = latest_model_output(outputs)
+def label_and_polarity(neutral_below: float = NEUTRAL_BELOW) -> tuple[Column, Column]:
+    """Three-way label and signed polarity of ``model_label`` and ``confidence``."""
     conf = F.col("confidence")
     label = (
         F.when(conf < F.lit(neutral_below), F.lit("neutral"))
         .when(F.col("model_label") == "POSITIVE", F.lit("positive"))
         .when(F.col("model_label") == "NEGATIVE", F.lit("negative"))
     )
-    polarity = (
-        F.when(label == "positive", conf).when(label == "negative", -conf).when(label == "neutral", F.lit(0.0))
-    )
-    return latest.select(
-        "review_id", label.alias("sentiment_label"), conf.alias("sentiment_score"),
+    polarity = F.when(label == "positive", conf).when(label == "negative", -conf).when(label == "neutral", F.lit(0.0))
+    return label, polarity
+
+
+def label_sentiment(outputs: DataFrame, neutral_below: float = NEUTRAL_BELOW) -> DataFrame:
+    """Three-way label and signed polarity from the binary model output."""
+    label, polarity = label_and_polarity(neutral_below)
+    return latest_model_output(outputs).select(
+        "review_id", label.alias("sentiment_label"), F.col("confidence").alias("sentiment_score"),
         polarity.alias("sentiment_polarity"), "model_label",
     )
 
@@ -142,47 +148,45 @@ def _term_tokens(term: str) -> list[str]:
     return regex.findall(r"[\p{L}\p{N}]+", term.lower())
 
 
-def looked_up_theme(text: Column, entries) -> Column:
-    """The best theme of a text as (score, neg_rank, theme, terms): its word sequences are
-    looked up among the lexicon's terms, however many there are."""
-    table: dict[str, list] = {}
-    for rank, theme, term, words in entries:
-        table.setdefault(term, []).append({"neg_rank": -rank, "theme": theme, "words": words, "term": term})
-    known = F.from_json(
-        F.lit(json.dumps(table)), "map<string,array<struct<neg_rank:int,theme:string,words:int,term:string>>>"
-    )
-    parts = F.split(F.trim(padded_token_text(text)), " ")
+def term_finder(terms) -> Callable[[list[str]], set[str]]:
+    """A function that finds which of ``terms`` (words joined by a space) occur in a list of
+    words. Each run of words is looked up once, so more terms take no more time."""
+    known = frozenset(terms)
+    sizes = sorted({term.count(" ") + 1 for term in known})
 
-    def runs(n: int) -> Column:
-        return F.transform(
-            parts, lambda _, i: F.when(i + n <= F.size(parts), F.array_join(F.slice(parts, i + 1, n), " "))
-        )
+    def find(words: list[str]) -> set[str]:
+        runs = (" ".join(words[i : i + n]) for n in sizes for i in range(len(words) - n + 1))
+        return {run for run in runs if run in known}
 
-    every_run = F.flatten(F.array(*(runs(n) for n in sorted({words for *_, words in entries}))))
-    found = F.array_intersect(F.array_compact(every_run), F.map_keys(known))
-    hits = F.flatten(F.transform(found, lambda term: F.element_at(known, term)))
-
-    def total(every: Column, hit: Column) -> Column:
-        own = F.filter(every, lambda h: h["theme"] == hit["theme"])
-        return F.struct(
-            F.aggregate(own, F.lit(0).cast("bigint"), lambda s, h: s + h["words"]).alias("score"),
-            hit["neg_rank"].alias("neg_rank"),
-            hit["theme"].alias("theme"),
-            F.array_sort(F.transform(own, lambda h: h["term"])).alias("terms"),
-        )
+    return find
 
-    return F.transform(F.array(hits), lambda every: F.array_max(F.transform(every, lambda hit: total(every, hit))))[0]
 
+def looked_up_theme(padded: Column, entries) -> Column:
+    """The best theme of a text of padded tokens as (score, neg_rank, theme, terms), for a lexicon
+    of any length."""
+    themes: dict[str, list[tuple[int, str, int]]] = {}
+    for rank, theme, term, words in entries:
+        themes.setdefault(term, []).append((-rank, theme, words))
+    find = term_finder(themes)
 
-def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=DEFAULT_THEME,
-                 prefix: str = "identified_theme") -> DataFrame:
-    """Best theme per row: score = sum of word counts of distinct matched terms,
-    ties to the smaller theme rank; no match gives ``default`` (may be NULL) and 0.
+    def best(text: str) -> tuple:
+        found: dict[tuple[int, str], list] = {}
+        for term in find(text.split()) if text else ():
+            for neg_rank, theme, words in themes[term]:
+                found.setdefault((neg_rank, theme), []).append((term, words))
+        scored = ((sum(n for _, n in hits), *key, sorted(term for term, _ in hits)) for key, hits in found.items())
+        return max(scored, default=(0, 0, None, []))
 
-    Adds ``{prefix}``, ``theme_keywords`` (sorted, ', '-joined) and ``theme_score``,
-    plus ``_matched`` (array of the chosen theme's terms) for keyword statistics.
-    """
-    padded = padded_token_text(F.col(text_col))
+    @F.pandas_udf("score long, neg_rank int, theme string, terms array<string>")
+    def look_up(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([best(text) for text in texts], columns=["score", "neg_rank", "theme", "terms"])
+
+    return look_up(padded)
+
+
+def spelled_out_theme(entries) -> Column:
+    """The same as ``looked_up_theme`` for a short lexicon: each term is a search in ``_padded``,
+    so that no text leaves the JVM."""
     themes: dict[str, tuple[int, list]] = {}
     for rank, theme, term, words in entries:
         themes.setdefault(theme, (rank, []))[1].append((term, words))
@@ -201,13 +205,24 @@ def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=
                 F.array_sort(F.array_compact(F.array(*hits))).alias("terms"),
             )
         )
-    with_pad = df.withColumn("_padded", padded)
+    if not per_theme:
+        return F.lit(None).cast("struct<score:bigint,neg_rank:int,theme:string,terms:array<string>>")
+    return F.array_max(F.array(*per_theme))
+
+
+def match_themes(df: DataFrame, entries, text_col: str = "review_text", default=DEFAULT_THEME,
+                 prefix: str = "identified_theme") -> DataFrame:
+    """Best theme per row: score = sum of word counts of distinct matched terms,
+    ties to the smaller theme rank; no match gives ``default`` (may be NULL) and 0.
+
+    Adds ``{prefix}``, ``theme_keywords`` (sorted, ', '-joined) and ``theme_score``,
+    plus ``_matched`` (array of the chosen theme's terms) for keyword statistics.
+    """
     if len(entries) > TERMS_AS_EXPRESSIONS:
-        best = looked_up_theme(F.col(text_col), entries)
-    elif per_theme:
-        best = F.array_max(F.array(*per_theme))
+        best = looked_up_theme(F.col("_padded"), entries)
     else:
-        best = F.lit(None).cast("struct<score:bigint,neg_rank:int,theme:string,terms:array<string>>")
+        best = spelled_out_theme(entries)
+    with_pad = df.withColumn("_padded", padded_token_text(F.col(text_col)))
     hit = F.col("_best").isNotNull() & (F.col("_best.score") > 0)
     return with_pad.withColumn("_best", best).select(
         *df.columns,
@@ -222,6 +237,50 @@ def assign_themes(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return match_themes(reviews, lexicon_entries(lexicon, "theme"))
 
 
+# --- releases -----------------------------------------------------------------------
+
+
+def release_order(version: Column) -> Column:
+    """Sort key of dotted versions: their numbers from left to right, missing ones as 0. A number
+    is its digits without leading zeros, ordered by length first, so it may be of any size."""
+    numbers = F.split(F.regexp_replace(version, r"(\.0+)+$", ""), r"\.")
+    digits = F.transform(numbers, lambda n: F.regexp_replace(n, "^0+", ""))
+    return F.transform(digits, lambda n: F.struct(F.length(n).alias("length"), n.alias("digits")))
+
+
+def release_impact(enriched: DataFrame, themes: list[str]) -> DataFrame:
+    """Complaints per release (bank_id, app_version) and theme, against the bank's release before.
+
+    ``enriched`` holds labelled reviews with ``app_version``. Reviews without a version of whole
+    numbers joined by dots are left out. Every theme has a row for every release.
+    """
+    dated = enriched.where(F.col("app_version").rlike(r"^[0-9]+(\.[0-9]+)*$"))
+    complaint = F.when(F.col("sentiment_label") == "negative", F.col("identified_theme"))
+    counts = dated.groupBy("bank_id", "app_version", complaint.alias("theme")).agg(F.count(F.lit(1)).alias("n"))
+    # From here on there is a row per release and theme, and a list of themes per release.
+    per_release = counts.groupBy("bank_id", "app_version").agg(
+        F.sum("n").alias("reviews"), F.collect_list(F.when(F.col("theme").isNotNull(), F.struct("theme", "n"))).alias("complaints")
+    )
+    order = Window.partitionBy("bank_id").orderBy(release_order(F.col("app_version")), "app_version")
+    ordered = per_release.withColumns({
+        "previous_version": F.lag("app_version").over(order),
+        "before": F.lag(F.struct("reviews", "complaints")).over(order),
+    })
+
+    def share(complaints: Column, reviews: Column) -> tuple[Column, Column]:
+        own = F.filter(complaints, lambda c: c["theme"] == F.col("identified_theme"))
+        n = F.coalesce(F.get(own, F.lit(0))["n"], F.lit(0)).cast("bigint")
+        return n, n / reviews
+
+    rows = ordered.withColumn("identified_theme", F.explode(F.array(*[F.lit(t) for t in themes])))
+    negative, now = share(F.col("complaints"), F.col("reviews"))
+    _, before = share(F.col("before.complaints"), F.col("before.reviews"))
+    return rows.select(
+        "bank_id", "app_version", "identified_theme", "reviews", negative.alias("negative_reviews"), now.alias("share"),
+        "previous_version", F.when(F.col("previous_version").isNotNull(), now - before).alias("share_change"),
+    )
+
+
 # --- enrichment and the report base ----------------------------------------------------
 
 

@@ -9,14 +9,23 @@ or stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import regex
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from riskloom.functions.text import TOKEN_PATTERN
+from riskloom.operators.reviews import label_and_polarity, term_finder
 
 HOLDOUT_SHARE = 0.2
+_OUTPUT = StructType([StructField("model_label", StringType()), StructField("confidence", DoubleType())])
 
 
 def text_pipeline(text_col: str = "review_text", label_col: str = "_label", num_features: int = 1 << 16) -> Pipeline:
@@ -54,3 +63,47 @@ def score_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
         F.when(positive, F.lit("POSITIVE")).otherwise(F.lit("NEGATIVE")).alias("predicted_label"),
         F.greatest(F.col("_p"), 1 - F.col("_p")).alias("confidence"),
     )
+
+
+# --- a model that the caller brings ---------------------------------------------------
+
+BATCH = 256  # texts given to a caller's model at a time
+
+# Loads a model: a function from a batch of texts to ``model_label`` (POSITIVE or NEGATIVE) and
+# ``confidence`` (0.5 to 1) of each.
+ModelLoader = Callable[[], Callable[[np.ndarray], dict[str, np.ndarray]]]
+
+
+def score_with_model(reviews: DataFrame, load_model: ModelLoader, batch_size: int = BATCH) -> DataFrame:
+    """Score the texts of ``reviews`` with any model. ``load_model`` runs once in each worker
+    process; its result is given the whole texts in batches."""
+    predict = predict_batch_udf(load_model, return_type=_OUTPUT, batch_size=batch_size)
+    scored = reviews.select("review_id", predict("review_text").alias("output")).select("review_id", "output.*")
+    label, polarity = label_and_polarity()
+    return scored.select(
+        "review_id",
+        "model_label",
+        F.col("confidence").alias("sentiment_score"),
+        label.alias("sentiment_label"),
+        polarity.alias("sentiment_polarity"),
+    )
+
+
+def keyword_model(praise: list[str], complaints: list[str]) -> ModelLoader:
+    """A plain model to start with: it weighs the terms of praise in a text against those of
+    complaint."""
+
+    def load():
+        good, bad = term_finder(praise), term_finder(complaints)
+
+        def predict(texts: np.ndarray) -> dict[str, np.ndarray]:
+            words = [regex.findall(TOKEN_PATTERN, text.lower()) for text in texts]
+            g, b = (np.array([len(find(w)) for w in words]) for find in (good, bad))
+            return {
+                "model_label": np.where(g >= b, "POSITIVE", "NEGATIVE").astype(object),
+                "confidence": (0.5 + np.maximum(g, b)) / (1 + g + b),
+            }
+
+        return predict
+
+    return load

@@ -406,6 +406,27 @@ def sentiment_score(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.select("review_id", "predicted_label", "confidence", "in_holdout")
 
 
+def review_scoring_own_model(spark: SparkSession, table_dir: str, load_model=None) -> DataFrame:
+    """Score every cleaned review with the model that ``load_model`` loads; by default with one
+    that weighs the lexicon's terms of praise against those of complaint."""
+    from riskloom.operators import sentiment_model as sm
+
+    if load_model is None:
+        lexicon = _read(spark, table_dir, LEXICON)
+        praise, complaints = ([term for *_, term, _ in rv.lexicon_entries(lexicon, kind)] for kind in ("driver", "theme"))
+        load_model = sm.keyword_model(praise, complaints)
+    return sm.score_with_model(cleaned(spark, table_dir), load_model)
+
+
+def release_impact_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which complaint themes grew or shrank with each app release of a bank."""
+    raw = _read(spark, table_dir, REVIEWS).withColumn("app_version", F.trim("app_version"))
+    lexicon = _read(spark, table_dir, LEXICON)
+    reviews = rv.enrich(rv.clean_reviews(raw, keep=("app_version",)), sentiment(spark, table_dir), lexicon)
+    themes = sorted({theme for _, theme, *_ in rv.lexicon_entries(lexicon, "theme")} | {rv.DEFAULT_THEME})
+    return rv.release_impact(rv.known_banks(reviews, _read(spark, table_dir, BANKS)), themes)
+
+
 def review_insight_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report set (comparison, drivers, pain points, keywords, chart tables)
     to one folder per report; returns the index: report name, rows and location."""
