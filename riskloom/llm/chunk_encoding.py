@@ -90,13 +90,12 @@ _ENCODERS: dict = {}  # by tokenizer file, in each worker process
 
 def byte_bpe_encoder(path: str) -> ChunkEncoder:
     """Encoder for a byte-level BPE file of the ``tokenizers`` library; a text's bytes are
-    its ids as little-endian unsigned 32-bit integers. Special-token strings are text."""
+    its ids as little-endian unsigned 32-bit integers. The text of a special token has its id."""
     if path not in _ENCODERS:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
 
         def encode(texts: list[str]) -> list[bytes]:
             out = []

@@ -75,6 +75,19 @@ def test_neighbours_recall(spark, sf001):
     assert hits >= 0.9 * total
 
 
+def test_neighbours_of_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 64)) + 3.0  # all cosines about 0.9
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<double>")
+    got = nearest_neighbours(table, table.where("vec_id % 60 = 0"), k=20).toPandas().groupby("query_id").vec_id.agg(set)
+    hits = 0
+    for i in range(0, 6000, 60):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        hits += len(got[i] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 100 * 20
+
+
 def test_neighbours_of_odd_vectors(spark):
     inf, nan = float("inf"), float("nan")
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5, 0.5]), (4, [0.0, 0.0]), (5, None), (6, [nan, 1.0]), (7, [inf, 1.0]), (8, [None, 1.0]), (9, [1.0])]

@@ -19,6 +19,7 @@ BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
     (7, "one two  three "), (3, None), (4, ""), (1, " \n a\tb   c"), (9, "▁x ▁ y▁ z"), (2, "same words"),
     (5, "same words"), (6, "naïve 😀 Ελλάδα <|endoftext|>"), (8, "word " * 9000 + "end"), (10, "\x00 \x1c q"),
+    (11, "a <|endoftext|> b<|endoftext|>c <|endoftext|>"),
 ]
 
 
@@ -31,7 +32,6 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def expected():
     tokenizer = Tokenizer.from_file(tokenizer_path(BPE))
-    tokenizer.encode_special_tokens = True
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in TEXTS}
 
 
