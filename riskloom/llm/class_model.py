@@ -1,9 +1,11 @@
 """Class-based bigram language model (Brown et al.): train on some documents, score all.
 
 The probability of a word is that of its class after the class before, times that of the
-word within its class. Frequent words are clustered one by one and all others by their
-ending, so that a word never seen in training has a class too. The exchange algorithm
-moves one such unit at a time to the class where the corpus becomes most likely.
+word within its class. Frequent words are clustered one by one, the more of them the larger
+the vocabulary, and all others by their ending, so that a word never seen in training has a
+class too. The exchange algorithm moves such a unit to the class where the corpus becomes
+most likely: first the most frequent ones after one another, then, from the classes found,
+all of them in parallel, by their transitions from and to each class.
 
 Texts are kept as blocks of word codes. Word counts are looked up by a join of the distinct
 words of each block, so neither the vocabulary nor the corpus has to fit anywhere at once.
@@ -24,11 +26,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.chunk_encoding import text_slices
 from riskloom.session import materialize, table_path, work_dir
 
-FREQUENT = 1000  # words that are clustered by themselves
+FIRST = 1000  # words from which the first classes are made, with the endings
+SINGLE = 8.0  # words clustered by themselves, as a multiple of the vocabulary's square root
 ENDINGS = 509  # groups of endings for all other words
-UNITS = FREQUENT + ENDINGS + 1  # the last stands for the end of a text
 CLASSES = 48
-SWEEPS = 8  # passes of the exchange algorithm over all units
+SWEEPS = 8  # passes over the first units, each moved after the other
+PARALLEL_SWEEPS = 4  # passes over all units, half of which move in each
 DISCOUNT = 0.75  # taken from each word's count and left to unseen words of its class
 PRIOR = 5.0  # weight of the class frequencies among the transitions of a class
 
@@ -73,19 +76,22 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text", "learn").mapInArrow(run, BLOCKS)
 
 
-def block_words(blocks: DataFrame) -> DataFrame:
-    """Rows (word, block, code, n) of all distinct words of each block."""
+def block_words(blocks: DataFrame, without: np.ndarray | None = None) -> DataFrame:
+    """Rows (word, block, code, n) of the distinct words of each block but those of ``without``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, counts = np.frombuffer(row["words"], "<i8"), np.frombuffer(row["counts"], "<i4")
+                codes = np.arange(len(words), dtype=np.int32)
+                if without is not None:
+                    codes = codes[~np.isin(words, without)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(words),
-                        pa.array(np.full(len(words), row["block"])),
-                        pa.array(np.arange(len(words), dtype=np.int32)),
-                        pa.array(counts),
+                        pa.array(words[codes]),
+                        pa.array(np.full(len(codes), row["block"])),
+                        pa.array(codes),
+                        pa.array(counts[codes]),
                     ],
                     ["word", "block", "code", "n"],
                 )
@@ -94,41 +100,77 @@ def block_words(blocks: DataFrame) -> DataFrame:
 
 
 def units_of(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Unit of each code of a block; ``frequent`` holds ascending word hashes."""
+    """Unit of each code of a block: its place in ``frequent``, ascending word hashes, or after
+    those its ending. The last unit stands for the end of a text."""
     place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
     known = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
-    return np.append(np.where(known, place, FREQUENT + endings.astype(np.int64)), UNITS - 1)
+    return np.append(np.where(known, place, len(frequent) + endings.astype(np.int64)), len(frequent) + ENDINGS)
+
+
+def word_endings(blocks: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The ending of each frequent word, by its place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.full(len(frequent) + 1, -1)
+        for batch in batches:
+            for row in batch.to_pylist():
+                endings = np.frombuffer(row["endings"], "<i2")
+                units = units_of(np.frombuffer(row["words"], "<i8"), endings, frequent)[:-1]
+                found[np.minimum(units, len(frequent))] = endings
+        places = np.flatnonzero(found[:-1] >= 0)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(found[places])], ["place", "ending"])
+
+    return blocks.select("words", "endings").mapInArrow(run, "place long, ending long").distinct()
+
+
+def learnt_units(row: dict, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The units before and at each token of a block's documents to learn from."""
+    codes = np.frombuffer(row["codes"], "<i4")
+    unit = units_of(np.frombuffer(row["words"], "<i8"), np.frombuffer(row["endings"], "<i2"), frequent)[codes]
+    end = codes == len(row["words"]) // 8
+    learnt = np.frombuffer(row["learn"], "u1").astype(bool)[np.cumsum(end) - end]
+    return np.concatenate([[len(frequent) + ENDINGS], unit[:-1]])[learnt], unit[learnt]
 
 
 def unit_bigrams(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
     """How often each unit follows each other in the documents to learn from."""
+    units = len(frequent) + ENDINGS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(UNITS * UNITS, np.int64)
+        total = np.zeros(units * units, np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                codes = np.frombuffer(row["codes"], "<i4")
-                unit = units_of(np.frombuffer(row["words"], "<i8"), np.frombuffer(row["endings"], "<i2"), frequent)[codes]
-                end = codes == len(row["words"]) // 8
-                learnt = np.frombuffer(row["learn"], "u1").astype(bool)[np.cumsum(end) - end]
-                before = np.concatenate([[UNITS - 1], unit[:-1]])
-                total += np.bincount((before * UNITS + unit)[learnt], minlength=UNITS * UNITS)
+                before, unit = learnt_units(row, frequent)
+                total += np.bincount(before * units + unit, minlength=units * units)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
     cells = blocks.select("learn", "codes", "words", "endings").mapInArrow(run, "cell long, n long")
-    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most UNITS x UNITS rows
-    counts = np.zeros(UNITS * UNITS)
+    found = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most (FIRST + ENDINGS + 1)^2 rows
+    counts = np.zeros(units * units)
     counts[found["cell"].to_numpy(np.int64)] = found["n"]
-    return counts.reshape(UNITS, UNITS)
+    return counts.reshape(units, units)
 
 
-def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
-    """Class of each unit. The last unit, the end of a text, has the last class to itself."""
+def weigh(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
 
-    def weigh(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
 
+def best_class(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, own: float) -> int:
+    """The class in which a unit makes the corpus most likely. ``pairs`` counts transitions
+    between classes without the unit, ``after`` and ``before`` those from and to it by class,
+    and ``own`` those from it to itself. The last class is kept for the end of a text."""
+    row, column = weigh(pairs + after) - weigh(pairs), weigh(pairs + before[:, None]) - weigh(pairs)
+    inner = np.diag(pairs)
+    gain = row.sum(axis=1) - np.diag(row) + column.sum(axis=0) - np.diag(column)
+    gain += weigh(inner + after + before + own) - weigh(inner)
+    for size, more in ((pairs.sum(axis=1), after.sum() + own), (pairs.sum(axis=0), before.sum() + own)):
+        gain -= weigh(size + more) - weigh(size)
+    return int(gain[:-1].argmax())
+
+
+def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
+    """Class of each unit. The last unit, the end of a text, has the last class to itself."""
     units = len(bigrams)
     order = np.argsort(-bigrams.sum(axis=0), kind="stable")
     order = order[order != units - 1]
@@ -149,13 +191,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
             pairs[old] -= after
             pairs[:, old] -= before
             pairs[old, old] -= own
-            row, column = weigh(pairs + after) - weigh(pairs), weigh(pairs + before[:, None]) - weigh(pairs)
-            inner = np.diag(pairs)
-            gain = row.sum(axis=1) - np.diag(row) + column.sum(axis=0) - np.diag(column)
-            gain += weigh(inner + after + before + own) - weigh(inner)
-            for size, more in ((pairs.sum(axis=1), after.sum() + own), (pairs.sum(axis=0), before.sum() + own)):
-                gain -= weigh(size + more) - weigh(size)
-            new = int(gain[:-1].argmax())
+            new = best_class(pairs, after, before, own)
             pairs[new] += after
             pairs[:, new] += before
             pairs[new, new] += own
@@ -166,6 +202,79 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
+def class_transitions(blocks: DataFrame, frequent: np.ndarray, of: np.ndarray, half: int | None = None) -> DataFrame:
+    """Rows (unit, cell, n) over the documents to learn from. Row -1 counts the transitions
+    between classes, in cell first * CLASSES + second. With ``half`` 0 or 1, every second unit
+    has its own rows: transitions to each class, then from each, then to itself."""
+    cells, end = 2 * CLASSES + 1, len(frequent) + ENDINGS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        between = np.zeros(CLASSES * CLASSES, np.int64)
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                before, unit = learnt_units(row, frequent)
+                between += np.bincount(of[before] * CLASSES + of[unit], minlength=len(between))
+                if half is None:
+                    continue
+                first, second = ((x % 2 == half) & (x != end) for x in (before, unit))
+                same = before[first & (before == unit)]
+                found = [before[first] * cells + of[unit[first]], unit[second] * cells + CLASSES + of[before[second]], same * cells + cells - 1]
+                more, n = np.unique(np.concatenate(found), return_counts=True)
+                keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+        pairs = np.flatnonzero(between)
+        units = np.concatenate([np.full(len(pairs), -1), keys // cells]).astype(np.int32)
+        places = np.concatenate([pairs, keys % cells]).astype(np.int32)
+        for at in range(0, len(units), 1 << 20):
+            part = slice(at, at + (1 << 20))
+            arrays = [pa.array(units[part]), pa.array(places[part]), pa.array(np.concatenate([between[pairs], counts])[part])]
+            yield pa.RecordBatch.from_arrays(arrays, ["unit", "cell", "n"])
+
+    found = blocks.select("learn", "codes", "words", "endings").mapInArrow(run, "unit int, cell int, n long")
+    return found.groupBy("unit", "cell").agg(F.sum("n").alias("n"))
+
+
+def class_pairs(transitions: DataFrame) -> np.ndarray:
+    """The transitions between classes as a matrix."""
+    pairs = np.zeros(CLASSES * CLASSES)
+    for r in transitions.where("unit = -1").collect():  # at most CLASSES^2 rows
+        pairs[r["cell"]] = r["n"]
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def exchange_in_parallel(blocks: DataFrame, frequent: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Classes after every second unit has moved, then every other, and so on. Each looks for its
+    best class while all others stay in theirs; moving half at a time keeps them from swapping."""
+    for sweep in range(PARALLEL_SWEEPS):
+        transitions = materialize(class_transitions(blocks, frequent, of, sweep % 2), "class_model")
+        pairs = class_pairs(transitions)
+
+        def choose(batches: Iterator[pd.DataFrame], pairs: np.ndarray = pairs, of: np.ndarray = of) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                new = []
+                for unit, places, n in zip(batch["unit"], batch["cells"], batch["counts"], strict=True):
+                    cells, old = np.zeros(2 * CLASSES + 1), of[unit]
+                    cells[places] = n
+                    after, before, own = cells[:CLASSES], cells[CLASSES:-1], cells[-1]
+                    after[old] -= own
+                    before[old] -= own
+                    others = pairs.copy()
+                    others[old] -= after
+                    others[:, old] -= before
+                    others[old, old] -= own
+                    new.append(best_class(others, after, before, own))
+                yield pd.DataFrame({"unit": batch["unit"], "class": new})
+
+        # both lists come from the same rows and so have the same order
+        by_unit = transitions.where("unit >= 0").groupBy("unit")
+        by_unit = by_unit.agg(F.collect_list("cell").alias("cells"), F.collect_list("n").alias("counts"))
+        moved = by_unit.mapInPandas(choose, "unit int, class int").toPandas()  # one row per unit
+        of = of.copy()
+        of[moved["unit"].to_numpy(int)] = moved["class"]
+    return of
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Train on the rows of ``docs`` (doc_id, text, learn) with ``learn`` set and score all.
 
@@ -178,19 +287,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, f"{work_dir(docs.sparkSession, 'class_model')}/blocks"
     text_blocks(docs).write.option("compression", "zstd").parquet(path)
     blocks = spark.read.parquet(path)
-    words = block_words(blocks)
-    vocabulary = words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total"))
+    vocabulary = block_words(blocks).where("n > 0").groupBy("word").agg(F.sum("n").alias("total"))
     vocabulary = materialize(vocabulary, "class_model")
-    top = vocabulary.orderBy(F.desc("total"), "word").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([r["word"] for r in top], np.int64))
-    bigrams = unit_bigrams(blocks, frequent)
-    of = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[of]
-    follows = member.T @ bigrams @ member
+    types = vocabulary.count()
+    # the square root bounds what the driver and each task hold: 1 MB for 250 million words
+    top = vocabulary.orderBy(F.desc("total"), "word").limit(max(FIRST, int(SINGLE * types**0.5))).toPandas()
+    first = np.sort(top["word"].to_numpy(np.int64)[:FIRST])
+    top = top.sort_values("word")
+    frequent, totals = top["word"].to_numpy(np.int64), top["total"].to_numpy(np.int64)
+    of = exchange_classes(unit_bigrams(blocks, first))
+    endings = word_endings(blocks, frequent).toPandas()  # one row per frequent word
+    start = np.zeros(len(frequent), np.int64)
+    start[endings["place"].to_numpy(int)] = of[len(first) + endings["ending"].to_numpy(int)]
+    start[np.searchsorted(frequent, first)] = of[: len(first)]
+    of = exchange_in_parallel(blocks, frequent, np.concatenate([start, of[len(first) :]]))
+    follows = class_pairs(class_transitions(blocks, frequent, of))
     share = (follows.sum(axis=0) + 1) / (follows.sum() + CLASSES)
     moves = np.log10((follows + PRIOR * share) / (follows.sum(axis=1, keepdims=True) + PRIOR))
-    tokens, texts = follows.sum(axis=0), bigrams[:, -1].sum()
-    n, v = int(tokens.sum()), vocabulary.count() + int(texts > 0)
+    tokens, texts = follows.sum(axis=0), follows[:, -1].sum()
+    n, v = int(tokens.sum()), types + int(texts > 0)
 
     def class_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,20 +316,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[seen]), pa.array(of[unit[seen]])], ["word", "class"])
 
     typed = blocks.select("words", "endings", "counts").mapInArrow(class_types, "word long, class long")
-    types = np.zeros(CLASSES)
+    kinds = np.zeros(CLASSES)
     for r in typed.groupBy("class").agg(F.approx_count_distinct("word", 0.01).alias("types")).collect():
-        types[r["class"]] = r["types"]
-    unseen = np.log10(np.maximum(DISCOUNT * types, 0.5) / np.maximum(tokens, 1))
+        kinds[r["class"]] = r["types"]
+    unseen = np.log10(np.maximum(DISCOUNT * kinds, 0.5) / np.maximum(tokens, 1))
 
     def score(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         codes, endings = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["endings"], "<i2")
-        count = np.zeros(len(endings) + 1)
+        unit = units_of(np.frombuffer(row["words"], "<i8"), endings, frequent)
+        count = np.append(np.frombuffer(row["counts"], "<i4"), texts).astype(float)
         count[counts["code"].to_numpy(int)] = counts["total"]
-        count[-1] = texts
-        unit = np.append(FREQUENT + endings.astype(np.int64), UNITS - 1)
-        single = counts[counts["place"] >= 0]
-        unit[single["code"].to_numpy(int)] = single["place"]
+        single = unit < len(frequent)
+        count[single] = totals[unit[single]]
         group = of[unit]
         within = np.log10(np.maximum(count - DISCOUNT, DISCOUNT / 4) / np.maximum(tokens[group], 1))
         within = np.where(count > 0, within, unseen[group])
@@ -235,10 +349,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             }
         )
 
-    places = spark.createDataFrame([(int(w), i) for i, w in enumerate(frequent)], "word long, place int")
-    counted = vocabulary.join(F.broadcast(places), "word", "left").withColumn("place", F.coalesce("place", F.lit(-1)))
-    known = words.select("word", "block", "code").join(counted, "word").select("block", "code", "total", "place")
-    cells = blocks.select("block", "doc_ids", "codes", "endings").groupBy("block").cogroup(known.groupBy("block"))
+    # a block knows the totals of frequent words, and of those that no other block has learnt from
+    asked = block_words(blocks, frequent).join(vocabulary, "word").where("total <> n").select("block", "code", "total")
+    cells = blocks.select("block", "doc_ids", "codes", "words", "endings", "counts").groupBy("block")
+    cells = cells.cogroup(asked.groupBy("block"))
     return cells.applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -5,10 +5,20 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from riskloom.llm.class_model import exchange_classes, score_documents
+from riskloom.llm.class_model import (
+    CLASSES,
+    ENDINGS,
+    class_pairs,
+    class_transitions,
+    exchange_classes,
+    exchange_in_parallel,
+    score_documents,
+    text_blocks,
+)
 from riskloom.llm.neighbours import embedding_neighbours, nearest_neighbours
 from riskloom.llm.quality import document_quality, fit_quality, score_quality
 
@@ -62,6 +72,29 @@ def test_exchange_finds_two_alternating_classes():
     assert len(set(of[:4])) == len(set(of[4:8])) == 1 and of[0] != of[4]
 
 
+def test_parallel_exchange_mends_misplaced_words(spark):
+    names = np.array([f"{side}{i}" for side in "pq" for i in range(6)])
+    rng = np.random.default_rng(4)
+    texts = [" ".join(names[rng.integers(0, 6, 40) + np.tile([0, 6], 20)]) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, i % 5 != 0) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    blocks = text_blocks(docs).persist()
+    hashes = pd.util.hash_array(names.astype(object), categorize=False).view(np.int64)
+    order = np.argsort(hashes)
+    side = (order >= 6).astype(int)
+    of = np.concatenate([side, np.full(ENDINGS, 2), [CLASSES - 1]])
+    counts = Counter()
+    for i, text in enumerate(texts):
+        path = [CLASSES - 1, *(int(w[0] == "q") for w in text.split()), CLASSES - 1]
+        counts.update(zip(path, path[1:]) if i % 5 else [])
+    pairs = class_pairs(class_transitions(blocks, hashes[order], of))
+    assert {(a, b): pairs[a, b] for a, b in np.argwhere(pairs)} == counts
+    wrong = of.copy()
+    wrong[[2, 7]] = 1 - wrong[[2, 7]]
+    found = exchange_in_parallel(blocks, hashes[order], wrong)[:12]
+    assert not set(found[side == 0]) & set(found[side == 1])  # either side may use several of the classes
+    blocks.unpersist()
+
+
 def test_neighbours_recall(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
