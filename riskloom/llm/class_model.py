@@ -156,16 +156,19 @@ def weigh(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_class(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, own: float) -> int:
+def best_class(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, own: float, closed: np.ndarray | None = None) -> int:
     """The class in which a unit makes the corpus most likely. ``pairs`` counts transitions
     between classes without the unit, ``after`` and ``before`` those from and to it by class,
-    and ``own`` those from it to itself. The last class is kept for the end of a text."""
+    and ``own`` those from it to itself. The last class is kept for the end of a text, and
+    no unit may enter a class that is ``closed``."""
     row, column = weigh(pairs + after) - weigh(pairs), weigh(pairs + before[:, None]) - weigh(pairs)
     inner = np.diag(pairs)
     gain = row.sum(axis=1) - np.diag(row) + column.sum(axis=0) - np.diag(column)
     gain += weigh(inner + after + before + own) - weigh(inner)
     for size, more in ((pairs.sum(axis=1), after.sum() + own), (pairs.sum(axis=0), before.sum() + own)):
         gain -= weigh(size + more) - weigh(size)
+    if closed is not None:
+        gain[closed] = -np.inf
     return int(gain[:-1].argmax())
 
 
@@ -245,12 +248,14 @@ def class_pairs(transitions: DataFrame) -> np.ndarray:
 
 def exchange_in_parallel(blocks: DataFrame, frequent: np.ndarray, of: np.ndarray) -> np.ndarray:
     """Classes after every second unit has moved, then every other, and so on. Each looks for its
-    best class while all others stay in theirs; moving half at a time keeps them from swapping."""
+    best class while all others stay in theirs; moving half at a time keeps them from swapping.
+    Empty classes stay so, as unlike units that move at once would meet there."""
     for sweep in range(PARALLEL_SWEEPS):
         transitions = materialize(class_transitions(blocks, frequent, of, sweep % 2), "class_model")
         pairs = class_pairs(transitions)
 
         def choose(batches: Iterator[pd.DataFrame], pairs: np.ndarray = pairs, of: np.ndarray = of) -> Iterator[pd.DataFrame]:
+            empty = pairs.sum(axis=0) + pairs.sum(axis=1) == 0
             for batch in batches:
                 new = []
                 for unit, places, n in zip(batch["unit"], batch["cells"], batch["counts"], strict=True):
@@ -263,7 +268,7 @@ def exchange_in_parallel(blocks: DataFrame, frequent: np.ndarray, of: np.ndarray
                     others[old] -= after
                     others[:, old] -= before
                     others[old, old] -= own
-                    new.append(best_class(others, after, before, own))
+                    new.append(best_class(others, after, before, own, empty))
                 yield pd.DataFrame({"unit": batch["unit"], "class": new})
 
         # both lists come from the same rows and so have the same order

@@ -90,8 +90,7 @@ def test_parallel_exchange_mends_misplaced_words(spark):
     assert {(a, b): pairs[a, b] for a, b in np.argwhere(pairs)} == counts
     wrong = of.copy()
     wrong[[2, 7]] = 1 - wrong[[2, 7]]
-    found = exchange_in_parallel(blocks, hashes[order], wrong)[:12]
-    assert not set(found[side == 0]) & set(found[side == 1])  # either side may use several of the classes
+    assert exchange_in_parallel(blocks, hashes[order], wrong)[:12].tolist() == side.tolist()
     blocks.unpersist()
 
 
