@@ -326,22 +326,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
         kinds[r["class"]] = r["types"]
     unseen = np.log10(np.maximum(DISCOUNT * kinds, 0.5) / np.maximum(tokens, 1))
 
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks with the class of each code, and the totals of frequent words, in place of hashes."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                unit = units_of(np.frombuffer(row.pop("words"), "<i8"), np.frombuffer(row.pop("endings"), "<i2"), frequent)
+                row["classes"] = of[unit].astype("u1").tobytes()
+                row["totals"] = np.append(totals, 0)[np.minimum(unit[:-1], len(totals))].astype("<i8").tobytes()
+                yield pa.RecordBatch.from_pylist([row])
+
     def score(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        codes, endings = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["endings"], "<i2")
-        unit = units_of(np.frombuffer(row["words"], "<i8"), endings, frequent)
+        codes, group = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["classes"], "u1").astype(int)
         count = np.append(np.frombuffer(row["counts"], "<i4"), texts).astype(float)
         count[counts["code"].to_numpy(int)] = counts["total"]
-        single = unit < len(frequent)
-        count[single] = totals[unit[single]]
-        group = of[unit]
+        count[:-1] = np.maximum(count[:-1], np.frombuffer(row["totals"], "<i8"))
         within = np.log10(np.maximum(count - DISCOUNT, DISCOUNT / 4) / np.maximum(tokens[group], 1))
         within = np.where(count > 0, within, unseen[group])
         within[-1] = 0
         base = np.log10((count + 1) / (n + v + 1))
         path = group[codes]
         model = within[codes] + moves[np.concatenate([[CLASSES - 1], path[:-1]]), path]
-        ends = np.flatnonzero(codes == len(endings))
+        ends = np.flatnonzero(codes == len(group) - 1)
         starts = np.concatenate([[0], ends[:-1] + 1])
         return pd.DataFrame(
             {
@@ -356,8 +362,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     # a block knows the totals of frequent words, and of those that no other block has learnt from
     asked = block_words(blocks, frequent).join(vocabulary, "word").where("total <> n").select("block", "code", "total")
-    cells = blocks.select("block", "doc_ids", "codes", "words", "endings", "counts").groupBy("block")
-    cells = cells.cogroup(asked.groupBy("block"))
+    classed = blocks.select("block", "doc_ids", "codes", "words", "endings", "counts").mapInArrow(
+        classes, "block long, doc_ids binary, codes binary, counts binary, classes binary, totals binary"
+    )
+    cells = classed.groupBy("block").cogroup(asked.groupBy("block"))
     return cells.applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
