@@ -1,6 +1,7 @@
 """What the feature jobs shuffle and compute again."""
 
-from riskloom.operators import validation
+from riskloom.operators import features, validation
+from riskloom.plans import transactions
 
 
 def test_only_rows_with_repeated_ids_are_compared_whole(spark):
@@ -15,3 +16,10 @@ def test_only_rows_with_repeated_ids_are_compared_whole(spark):
         ("a", "1"): (2, None), ("b", "1"): (1, None), (None, "1"): (2, None), ("d", None): (1, "null_customer"),
         ("c", "1"): (1, "conflicting_id"), ("c", "2"): (1, "conflicting_id"),
     }
+
+
+def test_rows_are_copied_for_several_times_after_the_shuffle(spark, sf0001):
+    accepted = transactions.load_accepted(spark, sf0001)
+    table = features.customer_features_at(accepted, ["2024-07-01T00:00:00Z", "2024-08-01T00:00:00Z"])
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange")  # the plan is printed last step first
