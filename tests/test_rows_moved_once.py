@@ -1,7 +1,7 @@
 """What the feature jobs shuffle and compute again."""
 
 from riskloom.operators import features, validation
-from riskloom.plans import transactions
+from riskloom.plans import feature_build, transactions
 
 
 def test_only_rows_with_repeated_ids_are_compared_whole(spark):
@@ -23,3 +23,10 @@ def test_rows_are_copied_for_several_times_after_the_shuffle(spark, sf0001):
     table = features.customer_features_at(accepted, ["2024-07-01T00:00:00Z", "2024-08-01T00:00:00Z"])
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("Generate explode") < plan.index("Exchange")  # the plan is printed last step first
+
+
+def test_feature_table_is_computed_once_for_both_writes(spark, sf0001, monkeypatch):
+    read, write = [], feature_build.write_feature_table
+    monkeypatch.setattr(feature_build, "write_feature_table", lambda t, *a: (read.extend(t.inputFiles()), write(t, *a)))
+    assert feature_build.feature_table_io(spark, sf0001).count() > 0
+    assert read and not any("wallet_transactions" in file for file in read)
