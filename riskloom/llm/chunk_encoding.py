@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 6 << 20  # texts encoded at a time, so that a worker's memory stays small
 CACHED_CHUNKS = 400_000  # chunks whose ids a worker keeps between slices
+JOINED_CHUNKS = 20  # chunks that a byte-level tokenizer gets as one text
 
 # A space next to other white space, or at the start or end of the text. The class also
 # holds separators that only some libraries count as white space, and the mark that
@@ -85,6 +86,26 @@ class ChunkEncoder:
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), joined.buffers()[2]])
 
 
+def encode_joined(
+    chunks: list[str], encode: Callable[[list[str]], list[bytes]], begins_chunk: np.ndarray
+) -> list[bytes]:
+    """Ids of distinct chunks that follow a space, several chunks encoded as one text.
+
+    ``begins_chunk`` tells for each id whether its token begins with a space, which is where
+    the text's ids are cut. Chunks with white space, and those of a text whose cuts are not
+    as many as its chunks, are encoded alone."""
+    plain = [c for c in chunks if c.split() == [c]]
+    groups = [plain[i : i + JOINED_CHUNKS] for i in range(0, len(plain), JOINED_CHUNKS)]
+    found: dict[str, bytes] = {}
+    for group, ids in zip(groups, encode([" " + " ".join(g) for g in groups]), strict=True):
+        cuts = (np.flatnonzero(begins_chunk[np.frombuffer(ids, "<u4")]) * 4).tolist()
+        if len(cuts) == len(group):
+            found.update(zip(group, [ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)])]))
+    alone = [c for c in chunks if c not in found]
+    found.update(zip(alone, encode([" " + c for c in alone]), strict=True))
+    return [found[c] for c in chunks]
+
+
 _ENCODERS: dict = {}  # by tokenizer file, in each worker process
 
 
@@ -104,7 +125,10 @@ def byte_bpe_encoder(path: str) -> ChunkEncoder:
                     out.append(np.array(e.ids, "<u4").tobytes())
             return out
 
-        _ENCODERS[path] = ChunkEncoder(encode, lambda chunks: encode([" " + c for c in chunks]))
+        vocabulary = tokenizer.get_vocab()
+        begins_chunk = np.zeros(max(vocabulary.values()) + 1, bool)
+        begins_chunk[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ: a space
+        _ENCODERS[path] = ChunkEncoder(encode, lambda chunks: encode_joined(chunks, encode, begins_chunk))
     return _ENCODERS[path]
 
 

@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskloom.llm.chunk_encoding import tokenizer_path
+from riskloom.llm.chunk_encoding import encode_joined, tokenizer_path
 from riskloom.llm.elias_fano import EliasFano
 from riskloom.llm.packing import SEQUENCE_TOKENS, pack_documents
 from riskloom.llm.sentence_pieces import encode_and_decode
@@ -83,3 +83,23 @@ def test_packed_sequences_hold_each_id_once_with_little_padding(spark, sf001, do
         "sum(length) tokens", "count(distinct sequence_id) sequences"
     ).first()
     assert total.tokens > 0.99 * SEQUENCE_TOKENS * total.sequences
+
+
+def test_chunks_are_encoded_many_at_a_time():
+    tokenizer = Tokenizer.from_file(tokenizer_path(BPE))
+    vocabulary, texts_given = tokenizer.get_vocab(), []
+    begins_chunk = np.zeros(max(vocabulary.values()) + 1, bool)
+    begins_chunk[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def encode(texts):
+        texts_given.extend(texts)
+        return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+    # Made up for the test: white space inside or at an end, marks, a special token and plain words.
+    chunks = ["", "a\nb", "end\n\n", "́x", "Ġ", "<|endoftext|>", "x<|endoftext|>y", "\x00", "😀", "it's"]
+    chunks += [f"w{i}" for i in range(500)]
+    got = encode_joined(chunks, encode, begins_chunk)
+    assert len(texts_given) < 40
+    assert got == encode([" " + c for c in chunks])
+    # Without a known start of chunks, each is encoded alone.
+    assert encode_joined(chunks, encode, np.zeros_like(begins_chunk)) == got
