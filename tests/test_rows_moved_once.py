@@ -30,3 +30,18 @@ def test_feature_table_is_computed_once_for_both_writes(spark, sf0001, monkeypat
     monkeypatch.setattr(feature_build, "write_feature_table", lambda t, *a: (read.extend(t.inputFiles()), write(t, *a)))
     assert feature_build.feature_table_io(spark, sf0001).count() > 0
     assert read and not any("wallet_transactions" in file for file in read)
+
+
+def test_few_repeated_ids_go_to_the_rows_of_a_large_feed(spark, tmp_path):
+    feed = spark.range(50_000).selectExpr("md5(cast(greatest(id, 9) AS string)) AS TransactionId", "id AS other")
+    feed.write.parquet(f"{tmp_path}/feed")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")  # far less than the feed's ids
+    try:
+        single, repeated = validation.split_by_repetition(spark.read.parquet(f"{tmp_path}/feed"))
+        assert (single.count(), repeated.count()) == (49_990, 10)
+        for part in (single, repeated):
+            plan = part._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
