@@ -78,7 +78,7 @@ class ChunkEncoder:
         codes = words.indices.to_numpy().astype(np.int32)
         first = starts[:-1] - starts[0]
         heads = pc.if_else(whole, texts, pc.list_element(parts, 0)).to_pylist()
-        known = self._chunk_bytes(words.dictionary.to_pylist())
+        known = self._chunk_bytes(words.dictionary.to_numpy(zero_copy_only=False).tolist())  # faster than to_pylist
         codes[first] = len(known) + np.arange(len(heads), dtype=np.int32)
         joined = pa.array(known + self.encode_texts(heads), pa.binary()).take(pa.array(codes))
         ends = np.frombuffer(joined.buffers()[1], np.int32)[: len(joined) + 1]
