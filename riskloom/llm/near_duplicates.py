@@ -196,8 +196,8 @@ def compare_rest(key: tuple, rest: pd.DataFrame, members: pd.DataFrame) -> pd.Da
     return pd.DataFrame(links, columns=["doc_id", "other"]).astype("int64")
 
 
-def exact_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Links (doc_id, other) that connect all members of each hub's group that are alike."""
+def with_pair_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with the full set of each, ``pairs``, as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,24 +205,32 @@ def exact_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 sets = pa.array([s.tobytes() for s in pair_sets(texts)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), sets], ["doc_id", "pairs"])
 
-    members = pairs.union(pairs.select("hub", F.col("hub").alias("doc_id")).distinct())
-    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     wanted = materialize(members.select("doc_id").distinct(), "near_duplicates")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, pairs binary")
-    full = members.join(blocks, "hub").join(sets, "doc_id")
-    own_block = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    return members.join(sets, "doc_id")
+
+
+def exact_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Links (doc_id, other) that connect all members of each hub's group that are alike.
+
+    Full sets are large, so they are sent to their groups without being written in between.
+    Only groups of several blocks may need theirs again, which are then made anew."""
+    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = pairs.union(pairs.select("hub", F.col("hub").alias("doc_id")).distinct()).join(blocks, "hub")
+    own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    full = full.withColumn("block", F.explode(F.when(F.col("hub") == F.col("doc_id"), every_block).otherwise(own_block)))
-    full = materialize(full, "near_duplicates")
+    block = F.explode(F.when(F.col("hub") == F.col("doc_id"), every_block).otherwise(F.array(own_block)))
+    full = with_pair_sets(docs, members).withColumn("block", block)
     found = full.groupBy("hub", "block").applyInPandas(compare_with_hub, "doc_id long, other long, hub long")
     found = materialize(found, "near_duplicates")
     links = found.where("other is not null").select("doc_id", "other")
     rest = found.where("other is null").select("hub", "doc_id")
     if rest.isEmpty():
         return links
-    large = full.where("blocks > 1 and (doc_id <> hub)")
+    large = members.where("blocks > 1 and doc_id <> hub").join(rest.select("hub").distinct(), "hub", "left_semi")
+    large = materialize(with_pair_sets(docs, large).withColumn("block", own_block), "near_duplicates")
     rest = large.join(rest, ["hub", "doc_id"], "left_semi")
     parts = rest.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     rest = rest.join(parts, "hub").withColumn("part", F.pmod(F.hash("doc_id"), F.col("parts")))

@@ -41,6 +41,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert group(docs.limit(0)).count() == 0
 
 
+def test_full_sets_are_not_written_between_steps(spark, monkeypatch):
+    written, write = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df, job: written.append(df.columns) or write(df, job))
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "other words")], SCHEMA)
+    assert {r.doc_id: r.component_id for r in group(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert written and not [columns for columns in written if "pairs" in columns]
+
+
 def test_sets_alike_each_other_but_not_their_hubs_are_paired(spark):
     sets = [(1, [*range(1, 33)]), (2, [*range(1, 32), 33])]
     for hub, start in enumerate((1, 11, 21), 10):  # each shares a third of both, and much with forty others
