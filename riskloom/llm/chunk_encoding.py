@@ -31,7 +31,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of whole texts of about SLICE_BYTES each, with the index of their first row."""
+    """Runs of whole texts of about SLICE_BYTES each, with the index of their first row. After
+    the last, memory that Arrow no longer uses goes back to the system, as workers live on."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
@@ -39,6 +40,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 class ChunkEncoder:

@@ -28,7 +28,8 @@ TERMS = 1024  # word looks are hashed to so many terms
 DIMENSIONS = 48
 NEIGHBOURS = 25
 ACCEPT = 0.3  # least score of an accepted document
-BLOCK = 1024  # documents compared with the sample at a time
+BLOCK = 1024  # documents made into vectors at a time
+COMPARED = 128  # documents compared with the whole sample at a time
 
 _LOOKS = [
     (re.compile(r"[^\W\d_A-Z]+"), "a"),
@@ -90,6 +91,9 @@ class QualityModel:
         """Weighted vote of the nearest neighbours; without any likeness, the mean label."""
         if not len(self.labels):
             return np.ones(len(looks))
+        return np.concatenate([self._votes(looks[i : i + COMPARED]) for i in range(0, max(len(looks), 1), COMPARED)])
+
+    def _votes(self, looks: np.ndarray) -> np.ndarray:
         likeness = self.latent(looks) @ self.sample.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
@@ -99,6 +103,14 @@ class QualityModel:
         return np.clip(np.where(total > 0, score, self.labels.mean()), 0, 1)
 
 
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of at most BLOCK texts with the index of their first row, so that the vectors made
+    of them take little of a worker's memory."""
+    for first, part in text_slices(texts):
+        for at in range(0, len(part), BLOCK):
+            yield first + at, part.slice(at, BLOCK)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from at most ``sample_rows`` documents that ``labels`` (doc_id, quality) covers,
     drawn by a hash of their id. Rows with a null label or text, and repeats of a text, are
@@ -113,7 +125,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_blocks(batch.column(1)):
                 looks = [row.tobytes() for row in look_vectors(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(looks, pa.binary())], ["quality", "looks"]
@@ -133,13 +145,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
-                for at in range(0, len(texts), BLOCK):
-                    part = texts.slice(at, BLOCK)
-                    scores = shared.value.scores(look_vectors(part))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first + at, len(part)), pa.array(scores)], ["doc_id", "score"]
-                    )
+            for first, texts in text_blocks(batch.column(1)):
+                scores = shared.value.scores(look_vectors(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(texts)), pa.array(scores)], ["doc_id", "score"]
+                )
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 

@@ -1,6 +1,7 @@
 """Quality vote, class-based language model, nearest neighbours and the pipeline."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -20,7 +21,7 @@ from riskloom.llm.class_model import (
     text_blocks,
 )
 from riskloom.llm.neighbours import embedding_neighbours, nearest_neighbours
-from riskloom.llm.quality import document_quality, fit_quality, score_quality
+from riskloom.llm.quality import TERMS, QualityModel, document_quality, fit_quality, score_quality
 
 
 def test_quality_of_documents_held_out(spark, sf001):
@@ -39,6 +40,16 @@ def test_quality_of_odd_texts(spark):
     assert score_quality(docs, fit_quality(docs.limit(0), labels)).count() == 5
 
 
+def test_quality_votes_take_little_memory():
+    looks = np.random.default_rng(1).random((4000, TERMS), np.float32)
+    model = QualityModel.fit(looks, np.arange(4000) % 2)
+    tracemalloc.start()
+    scores = model.scores(looks[:1024])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 1024 and peak < 20e6
+
+
 def test_language_model_counts_and_gain(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("learn", F.col("doc_id") % 7 != 2)
     got = {r.doc_id: r for r in score_documents(docs).collect()}
