@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 6 << 20  # texts encoded at a time, so that a worker's memory stays small
 CACHED_CHUNKS = 400_000  # chunks whose ids a worker keeps between slices
+ENCODED_TEXTS = 500  # texts a tokenizer gets at once: its results take far more memory than the ids
 JOINED_CHUNKS = 20  # chunks that a byte-level tokenizer gets as one text
 
 # A space next to other white space, or at the start or end of the text. The class also
@@ -122,8 +123,8 @@ def byte_bpe_encoder(path: str) -> ChunkEncoder:
 
         def encode(texts: list[str]) -> list[bytes]:
             out = []
-            for i in range(0, len(texts), 5000):
-                for e in tokenizer.encode_batch_fast(texts[i : i + 5000], add_special_tokens=False):
+            for i in range(0, len(texts), ENCODED_TEXTS):
+                for e in tokenizer.encode_batch_fast(texts[i : i + ENCODED_TEXTS], add_special_tokens=False):
                     out.append(np.array(e.ids, "<u4").tobytes())
             return out
 

@@ -4,10 +4,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from riskloom.llm import chunk_encoding
 from riskloom.llm.chunk_encoding import encode_joined, tokenizer_path
 from riskloom.llm.elias_fano import EliasFano
 from riskloom.llm.packing import SEQUENCE_TOKENS, pack_documents
@@ -35,6 +37,25 @@ def expected():
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in TEXTS}
 
 
+def test_tokenizer_gets_few_texts_at_once(monkeypatch):
+    sizes, real = [], Tokenizer.from_file(tokenizer_path(BPE))
+
+    class Counting:
+        get_vocab = staticmethod(real.get_vocab)
+        from_file = staticmethod(lambda path: Counting())
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counting)
+    monkeypatch.setattr(chunk_encoding, "_ENCODERS", {})
+    texts = [f" text {i}" for i in range(1200)]  # a space at the start: encoded whole
+    coded = chunk_encoding.byte_bpe_encoder(tokenizer_path(BPE)).encode(pa.array(texts)).to_pylist()
+    assert max(sizes) <= 500
+    assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [real.encode(t).ids for t in texts]
+
+
 def test_elias_fano_round_trip():
     draw = np.random.default_rng(1)
     for values in ([], [5], [0, 0, 0], [7, 7, 2**40], np.sort(draw.integers(-50, 10**6, 3000)), np.arange(1000)):
